@@ -225,3 +225,54 @@ def catalog_json(catalog: DataFrame) -> DataFrame:
 def catalog_messages(catalog: DataFrame) -> DataFrame:
     """Each row as a topic message: key the id as decimal text, value the item JSON."""
     return catalog.select(F.col("item_id").cast("string").alias("key"), encode_item().alias("value"))
+
+
+# Reference SQL (DuckDB dialect over tables registered under their names), used by the tests.
+
+PRICE_BANDS_SQL = """
+SELECT band, COUNT(*) AS items,
+       COALESCE(SUM(CASE WHEN band <> 'unknown' THEN CAST(price AS DOUBLE) END), 0.0) AS price_total,
+       COUNT(*) FILTER (WHERE tax IS NULL) AS no_tax
+FROM (SELECT price, tax,
+             CASE WHEN price IS NULL OR isnan(price) THEN 'unknown'
+                  WHEN price <= 500 THEN 'at_most_500'
+                  WHEN price <= 10000 THEN 'over_500'
+                  ELSE 'over_10000' END AS band
+      FROM item_catalog) b
+GROUP BY band
+"""
+
+DUPLICATE_NAMES_SQL = """
+SELECT item_name, COUNT(DISTINCT item_id) AS ids, MIN(item_id) AS lowest_id, MAX(item_id) AS highest_id
+FROM item_catalog GROUP BY item_name HAVING COUNT(DISTINCT item_id) >= 2
+"""
+
+LOOKUP_BY_ID_SQL = """
+SELECT g.seq, g.item_id, c.item_id IS NOT NULL AS found, c.item_name, c.description, c.price, c.tax, c.tax_with_price
+FROM (SELECT DISTINCT seq, item_id FROM item_requests WHERE op = 'get_by_id') g
+LEFT JOIN item_catalog c ON c.item_id = g.item_id
+"""
+
+LOOKUP_BY_NAME_SQL = """
+SELECT g.seq, g.item_name, c.item_id IS NOT NULL AS found, c.item_id, c.description, c.price, c.tax, c.tax_with_price
+FROM (SELECT DISTINCT seq, item_name FROM item_requests WHERE op = 'get_by_name') g
+LEFT JOIN (SELECT * FROM item_catalog
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY item_name ORDER BY item_id) = 1) c
+  ON c.item_name = g.item_name
+"""
+
+DELETE_OUTCOMES_SQL = """
+WITH d AS (SELECT DISTINCT seq, item_id FROM item_requests WHERE op = 'delete'),
+     f AS (SELECT d.item_id, MIN(d.seq) AS first_seq FROM d JOIN item_catalog c ON c.item_id = d.item_id GROUP BY d.item_id)
+SELECT d.seq, d.item_id,
+       CASE WHEN d.item_id IS NULL THEN 'rejected' WHEN d.seq = f.first_seq THEN 'deleted' ELSE 'not_found' END AS outcome
+FROM d LEFT JOIN f ON f.item_id = d.item_id
+"""
+
+TOTAL_MISMATCHES_SQL = """
+SELECT item_id, price, tax, tax_with_price, expected FROM (
+  SELECT item_id, price, tax, tax_with_price, CAST(CAST(price AS DOUBLE) + CAST(tax AS DOUBLE) AS FLOAT) AS expected
+  FROM item_catalog) s
+WHERE (expected IS NULL AND tax_with_price IS NOT NULL) OR (expected IS NOT NULL AND tax_with_price IS NULL)
+   OR (expected IS NOT NULL AND tax_with_price IS NOT NULL AND expected <> tax_with_price)
+"""

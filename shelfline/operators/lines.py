@@ -125,3 +125,19 @@ def enforce_constraints(parsed: DataFrame, catalog: DataFrame, width: int | None
 def item_line_records(lines: DataFrame) -> DataFrame:
     """Parsed lines with the six item fields under their stored names (accepted rows only)."""
     return parse_item_lines(lines).where("accepted").select(*LINE_KEY, *ITEM_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect over tables registered under their names), used by the tests.
+
+NUMBER_FILE_TOTALS_SQL = r"""
+WITH l AS (SELECT DISTINCT file_name, line_no, value FROM number_lines),
+     t AS (SELECT file_name, regexp_replace(value, '^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+$', '', 'g') AS v FROM l),
+     p AS (SELECT file_name,
+                  CASE WHEN regexp_full_match(v, '[+-]?[0-9]+(\.[0-9]+)?')
+                       THEN TRY_CAST(regexp_extract(v, '^([+-]?[0-9]+)', 1) AS HUGEINT) END AS whole
+           FROM t)
+SELECT file_name, COUNT(*) AS lines,
+       COALESCE(SUM(CASE WHEN whole BETWEEN -2147483648 AND 2147483647 THEN whole END), 0)::BIGINT AS file_sum,
+       COUNT(*) FILTER (WHERE whole IS NULL OR whole NOT BETWEEN -2147483648 AND 2147483647) AS ignored
+FROM p GROUP BY file_name
+"""

@@ -260,3 +260,31 @@ def price_changes(decoded: DataFrame, width: int | None = None) -> DataFrame:
         F.min_by("_first_offset", "partition").alias("first_offset"),
         F.max_by("_last_price", "partition").alias("last_price"),
     )
+
+
+# Reference SQL (DuckDB dialect over tables registered under their names), used by the tests.
+
+PARTITION_OFFSET_SUMMARY_SQL = """
+SELECT topic, "partition", COUNT(DISTINCT "offset") AS messages, MIN("offset") AS min_offset, MAX("offset") AS max_offset,
+       MAX("offset") - MIN("offset") + 1 - COUNT(DISTINCT "offset") AS gaps,
+       MIN("timestamp") AS first_ts, MAX("timestamp") AS last_ts
+FROM item_messages GROUP BY topic, "partition"
+"""
+
+REDELIVERY_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT * FROM item_messages),
+     g AS (SELECT "partition", COUNT(*) - 1 AS extra FROM m
+           GROUP BY topic, "partition", "key", "value", "timestamp")
+SELECT r."partition", r.rows, r.messages, r.rows - r.messages AS repeated_rows, COALESCE(x.redeliveries, 0) AS redeliveries
+FROM (SELECT "partition", COUNT(*) AS rows, COUNT(DISTINCT "offset") AS messages FROM item_messages GROUP BY "partition") r
+LEFT JOIN (SELECT "partition", SUM(extra) AS redeliveries FROM g GROUP BY "partition") x ON x."partition" = r."partition"
+"""
+
+LATE_MESSAGES_SQL = """
+SELECT "partition", "offset", "timestamp", CAST(epoch_us(high) - epoch_us("timestamp") AS BIGINT) AS lateness_us FROM (
+  SELECT "partition", "offset", "timestamp",
+         MAX("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+  FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM item_messages) m) s
+WHERE "timestamp" < high
+"""

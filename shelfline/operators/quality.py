@@ -218,3 +218,33 @@ def validation_daily_summary(history: DataFrame, rule_suites: DataFrame) -> Data
         F.count_if(F.col("status") == "incomplete").alias("incomplete"),
         F.max("_worst").alias("worst_unexpected"),
     ).select("suite_name", "day", F.col("runs").cast("bigint"), "passed", "failed", "incomplete", "worst_unexpected")
+
+
+# Reference SQL (DuckDB dialect over tables registered under their names), used by the tests.
+
+CHECK_NOT_NULL_SQL = """
+SELECT COUNT(*) AS element_count, COUNT(*) FILTER (WHERE description IS NULL) AS unexpected_count,
+       CASE WHEN COUNT(*) > 0 THEN 100.0 * COUNT(*) FILTER (WHERE description IS NULL) / COUNT(*) END AS unexpected_percent,
+       COUNT(*) FILTER (WHERE description IS NULL) = 0 AS success
+FROM item_catalog
+"""
+
+CHECK_BETWEEN_SQL = """
+SELECT n AS element_count, m AS missing_count, u AS unexpected_count,
+       CASE WHEN n - m > 0 THEN 100.0 * u / (n - m) END AS unexpected_percent, u = 0 AS success
+FROM (SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE price IS NULL) AS m,
+             COUNT(*) FILTER (WHERE price IS NOT NULL AND (isnan(price) OR price <= 500 OR price > 10000)) AS u
+      FROM item_catalog) s
+"""
+
+VALIDATION_REPORT_SQL = """
+WITH h AS (SELECT * FROM validation_history QUALIFY ROW_NUMBER() OVER (PARTITION BY run_name, rule_no ORDER BY run_time) = 1),
+     s AS (SELECT suite_name, COUNT(DISTINCT rule_no) AS rules FROM rule_suites GROUP BY suite_name),
+     r AS (SELECT run_name, MIN(suite_name) AS suite_name, MIN(run_time) AS run_time, COUNT(*) AS rules_stored,
+                  COUNT(*) FILTER (WHERE NOT success) AS rules_failed FROM h GROUP BY run_name)
+SELECT r.run_name, r.suite_name, r.run_time, r.rules_stored, r.rules_failed,
+       COALESCE(r.rules_stored = s.rules, false) AS complete,
+       CASE WHEN r.rules_failed > 0 THEN 'failed' WHEN NOT COALESCE(r.rules_stored = s.rules, false) THEN 'incomplete'
+            ELSE 'passed' END AS status
+FROM r LEFT JOIN s ON s.suite_name = r.suite_name
+"""

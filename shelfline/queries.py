@@ -19,7 +19,13 @@ from .operators import quality as q
 from .operators import replay as rp
 from .operators import requests as rq
 from .operators import serving as sv
-from .tables import read_table
+from .plans import catalog_jobs as jobs_catalog
+from .plans import daily
+from .plans import topic_to_serving as tts
+from .session import new_work_dir
+from .sinks.topic import read_published, write_topic
+from .streaming import jobs
+from .tables import read_table, read_table_stream, table_path
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,3 +323,109 @@ def validation_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+
+# Jobs that write: streams, snapshots, topics and result stores ------------------------------
+
+
+def topic_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship: drain the item topic into the serving table; the table's current rows."""
+    work = new_work_dir(spark, "topic-to-serving")
+    log = tts.run_topic_to_serving(
+        spark, f"{work}/serving", f"{work}/checkpoint", source_path=table_path(data_dir, "item_messages")
+    )
+    return tts.serving_table(log)
+
+
+def topic_to_serving_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship job restarted on an existing serving table."""
+    work = new_work_dir(spark, "topic-to-serving-resume")
+    log = tts.run_topic_to_serving(
+        spark, f"{work}/serving", f"{work}/checkpoint", source_path=table_path(data_dir, "item_messages")
+    )
+    return tts.resume_over(read_table(spark, data_dir, "serving_writes"), log)
+
+
+def read_topic_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every topic message once, in its envelope, read as a stream from the earliest offset."""
+    work = new_work_dir(spark, "topic-envelope")
+    stream = read_table_stream(spark, data_dir, "item_messages")
+    jobs.envelope_stream(stream, f"{work}/messages", f"{work}/checkpoint")
+    return jobs.read_envelopes(spark, f"{work}/messages")
+
+
+def item_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of messages per item id, read as a stream."""
+    work = new_work_dir(spark, "message-counts")
+    jobs.running_counts(read_table_stream(spark, data_dir, "item_messages"), f"{work}/counts", f"{work}/checkpoint")
+    return jobs.read_running_counts(spark, f"{work}/counts")
+
+
+def number_line_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of integer lines after all landed files."""
+    work = new_work_dir(spark, "running-sum")
+    jobs.running_sum(read_table_stream(spark, data_dir, "number_lines"), f"{work}/sum", f"{work}/checkpoint")
+    return jobs.read_running_sum(spark, f"{work}/sum")
+
+
+def item_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item lines parsed as a stream, bad lines quarantined with their reason."""
+    work = new_work_dir(spark, "item-lines")
+    jobs.item_line_stream(read_table_stream(spark, data_dir, "item_lines"), f"{work}/out", f"{work}/checkpoint")
+    return jobs.read_item_line_stream(spark, f"{work}/out")
+
+
+def stream_tap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded items passed through a stream that records per-batch counts."""
+    work = new_work_dir(spark, "tap")
+    jobs.tap(read_table_stream(spark, data_dir, "item_messages"), f"{work}/out", f"{work}/checkpoint", f"{work}/metrics")
+    return spark.read.parquet(f"{work}/out")
+
+
+def row_writer_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded items handed to a per-partition writer; the rows it wrote, read back."""
+    work = new_work_dir(spark, "row-writer")
+    stream = read_table_stream(spark, data_dir, "item_messages").dropDuplicates(msg.MESSAGE_KEY)
+    items = msg.decode_messages(stream, keep=["partition", "offset"]).where("decodable").drop("decodable", "corrupt_record")
+    jobs.row_writer(items, f"{work}/rows", f"{work}/checkpoint")
+    return spark.read.schema(items.schema).json(f"{work}/rows/*.jsonl")
+
+
+def publish_catalog_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog row published to the item topic; the messages read back."""
+    work = new_work_dir(spark, "publish")
+    write_topic(cat.catalog_messages(_catalog(spark, data_dir)), "catalog-items", path=f"{work}/topic")
+    return read_published(spark, "catalog-items", f"{work}/topic")
+
+
+def apply_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after the whole ordered request log; snapshot and outcomes are written."""
+    work = new_work_dir(spark, "apply-request-log")
+    snap, _ = jobs_catalog.apply_request_log(spark, _catalog(spark, data_dir), _requests(spark, data_dir), work)
+    return snap.rows(spark)
+
+
+def delete_by_id_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete outcomes, with the surviving catalog written."""
+    work = new_work_dir(spark, "delete-by-id")
+    return jobs_catalog.delete_and_store(spark, _catalog(spark, data_dir), _requests(spark, data_dir), work)
+
+
+def requests_to_catalog_and_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert requests applied to the catalog and each resulting item published."""
+    work = new_work_dir(spark, "ingest")
+    return jobs_catalog.ingest_upserts(spark, _catalog(spark, data_dir), _requests(spark, data_dir), work)
+
+
+def catalog_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule suite run on the catalog, results appended to a result store."""
+    work = new_work_dir(spark, "quality-run")
+    return jobs_catalog.quality_run(
+        spark, _catalog(spark, data_dir), read_table(spark, data_dir, "rule_suites"), f"{work}/results"
+    )
+
+
+def daily_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled day: ingest, serving refresh from the topic, then validation."""
+    work = new_work_dir(spark, "daily-refresh")
+    return daily.run_day(spark, data_dir, work)

@@ -1,4 +1,4 @@
-"""Reading the named tables of a data folder (one Parquet dataset per table)."""
+"""Reading the named tables of a data folder (one Parquet file or dataset folder per table)."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +12,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of table ``name``: files that land under its path arrive as micro-batches."""
-    path = table_path(data_dir, name)
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
+
+
+def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of the Parquet data at ``path``: a folder whose new files arrive as
+    micro-batches, or a single file (streamed from its folder, filtered to that name)."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder or ".")
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of table ``name`` under ``data_dir``."""
+    return stream_parquet(spark, table_path(data_dir, name), max_files_per_trigger)
