@@ -276,16 +276,17 @@ def item_versions(result: Replay) -> DataFrame:
     )
     rows = rows_cat.unionByName(rows_new)
     initial_cat = result.catalog_rows.select(
-        "item_id", F.lit(None).cast("bigint").alias("valid_from_seq"), F.lit("catalog").alias("change"), *VALUE_COLUMNS
+        "item_id", "item_name", F.lit(None).cast("bigint").alias("valid_from_seq"), F.lit("catalog").alias("change"), *VALUE_COLUMNS
     )
     creating = acc.where(F.col("op").isin(*CREATING_OPS)).select(F.col("seq").alias("c"), "op", *request_values())
     initial_new = result.created_rows.join(creating, "c").select(
-        F.col("new_id").alias("item_id"), F.col("c").alias("valid_from_seq"), F.col("op").alias("change"), *VALUE_COLUMNS
+        F.col("new_id").alias("item_id"), F.col("name").alias("item_name"), F.col("c").alias("valid_from_seq"),
+        F.col("op").alias("change"), *VALUE_COLUMNS
     )
     applied = (
         values.join(rows, "name")
         .where((F.col("born").isNull() | (F.col("seq") > F.col("born"))) & (F.col("dies").isNull() | (F.col("seq") < F.col("dies"))))
-        .select("item_id", F.col("seq").alias("valid_from_seq"), F.lit("update").alias("change"), *VALUE_COLUMNS)
+        .select("item_id", F.col("name").alias("item_name"), F.col("seq").alias("valid_from_seq"), F.lit("update").alias("change"), *VALUE_COLUMNS)
     )
     versions = initial_cat.unionByName(initial_new).unionByName(applied)
     ordered = versions.withColumn("_o", F.coalesce("valid_from_seq", F.lit(BEFORE_ALL)))
@@ -298,6 +299,7 @@ def item_versions(result: Replay) -> DataFrame:
     out = nxt.join(ends, "item_id", "left")
     return out.select(
         "item_id",
+        "item_name",
         "valid_from_seq",
         F.coalesce("_next", "dies").alias("valid_to_seq"),
         "change",

@@ -105,23 +105,30 @@ def lag_value(
     )
 
 
-def dense_ids(df: DataFrame, order: str, out: str, base: Column | int = 0, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``out`` = ``base`` + rank of the row by ``order`` (1, 2, 3, ...; ``order`` unique).
+def dense_ids(
+    df: DataFrame,
+    order: str,
+    out: str,
+    base: Column | int = 0,
+    width: int = DEFAULT_WIDTH,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``out`` = ``base`` + rank of the row by ``order`` (1, 2, 3, ...; ``order`` unique),
+    ranked separately within each group of ``partition_by`` when given.
 
     Rows are ranked within buckets of ``order`` and each bucket is offset by the number of rows
     in earlier buckets, so no single task ranks the whole input.
     """
     b = "_bucket"
+    parts = list(partition_by)
     data = df.withColumn(b, F.floor(F.col(order) / F.lit(width)))
-    data = data.withColumn("_rank_in_bucket", F.row_number().over(Window.partitionBy(b).orderBy(order)))
-    counts = data.groupBy(b).agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.select(
-        b,
-        F.coalesce(F.sum("_n").over(Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-    )
+    data = data.withColumn("_rank_in_bucket", F.row_number().over(Window.partitionBy(*parts, b).orderBy(order)))
+    counts = data.groupBy(*parts, b).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*parts).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(*parts, b, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     base_col = base if isinstance(base, Column) else F.lit(base)
     return (
-        data.join(counts, on=b, how="left")
+        data.join(counts, on=[*parts, b], how="left")
         .withColumn(out, (base_col + F.col("_before") + F.col("_rank_in_bucket")).cast("bigint"))
         .drop(b, "_rank_in_bucket", "_before")
     )

@@ -20,7 +20,7 @@ from .operators import replay as rp
 from .operators import requests as rq
 from .operators import serving as sv
 from .plans import catalog_jobs as jobs_catalog
-from .plans import daily
+from .plans import daily, daily_replay
 from .plans import topic_to_serving as tts
 from .session import new_work_dir
 from .sinks.topic import read_published, write_topic
@@ -429,3 +429,9 @@ def daily_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled day: ingest, serving refresh from the topic, then validation."""
     work = new_work_dir(spark, "daily-refresh")
     return daily.run_day(spark, data_dir, work)
+
+
+def catalog_replay_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request log replayed one day at a time; each day's closing catalog summarised."""
+    work = new_work_dir(spark, "replay-by-day")
+    return daily_replay.replay_by_day(spark, _catalog(spark, data_dir), _requests(spark, data_dir), work)
