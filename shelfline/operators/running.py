@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 DEFAULT_WIDTH = 1 << 16
 
 
+def _join_buckets(data: DataFrame, buckets: DataFrame, keys: list[str], b: str) -> DataFrame:
+    """Left join per (keys, bucket), treating null keys as equal."""
+    renamed = buckets.select(*[F.col(k).alias(f"_bk_{k}") for k in keys], *[c for c in buckets.columns if c not in keys])
+    cond = [data[k].eqNullSafe(renamed[f"_bk_{k}"]) for k in keys] + [data[b] == renamed[b]]
+    joined = data.join(renamed, cond, "left")
+    return joined.drop(renamed[b]).drop(*[f"_bk_{k}" for k in keys])
+
+
 def _combine(how: str, a: Column, b: Column) -> Column:
     if how == "max":
         return F.greatest(a, b)
@@ -67,7 +75,7 @@ def running(
     buckets = data.groupBy(*keys, b).agg(summary.alias("_bucket_value"))
     w_carry = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(*keys, b, _window_agg(how, F.col("_bucket_value"), w_carry).alias("_carry"))
-    joined = data.join(buckets, on=[*keys, b], how="left")
+    joined = _join_buckets(data, buckets, keys, b)
     return joined.withColumn(out, _combine(how, F.col("_local"), F.col("_carry"))).drop(b, "_local", "_carry")
 
 
@@ -96,7 +104,7 @@ def lag_value(
         F.lag("_last_value").over(w_carry).alias("_carry"),
         F.lag("_has").over(w_carry).alias("_carry_has"),
     )
-    joined = data.join(buckets, on=[*keys, b], how="left")
+    joined = _join_buckets(data, buckets, keys, b)
     first_in_bucket = F.col("_rn") == 1
     return (
         joined.withColumn(out, F.when(first_in_bucket, F.col("_carry")).otherwise(F.col("_lagv")))
