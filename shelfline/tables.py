@@ -20,13 +20,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the Parquet data at ``path``: a folder whose new files arrive as
-    micro-batches, or a single file (streamed from its folder, filtered to that name)."""
+    """Streaming read of the Parquet data at ``path``: a folder or glob whose new files arrive
+    as micro-batches, or a single file (streamed from its folder, filtered to that name)."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_dir(spark, path):
+    if any(ch in path for ch in "*?[{") or _is_dir(spark, path):
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(folder or ".")
