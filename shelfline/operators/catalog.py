@@ -52,7 +52,7 @@ def accepted_body(requests: DataFrame, op: str) -> DataFrame:
 
 def lookup_by_id(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every get-by-id request from the catalog: the row with that id, or not found."""
-    gets = one_per_seq(requests).where(F.col("op") == "get_by_id").select("seq", "item_id")
+    gets = one_per_seq(requests.where(F.col("op") == "get_by_id").select("seq", "item_id"))
     rows = catalog.select("item_id", F.lit(True).alias("_hit"), *[c for c in ITEM_COLUMNS if c != "item_id"])
     joined = gets.join(rows, "item_id", "left")
     return joined.select(
@@ -68,7 +68,7 @@ def lowest_id_per_name(catalog: DataFrame) -> DataFrame:
 
 def lookup_by_name(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every get-by-name request with the lowest-id row of exactly that name."""
-    gets = one_per_seq(requests).where(F.col("op") == "get_by_name").select("seq", "item_name")
+    gets = one_per_seq(requests.where(F.col("op") == "get_by_name").select("seq", "item_name"))
     rows = lowest_id_per_name(catalog).withColumn("_hit", F.lit(True))
     joined = gets.join(rows, "item_name", "left")
     return joined.select(
@@ -135,7 +135,7 @@ def upsert_by_name(catalog: DataFrame, requests: DataFrame) -> DataFrame:
 def delete_outcomes(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """Outcome of every delete request: the lowest seq naming a catalog id deletes it; later
     requests and unknown ids are not_found; a null id is rejected."""
-    deletes = one_per_seq(requests).where(F.col("op") == "delete").select("seq", "item_id")
+    deletes = one_per_seq(requests.where(F.col("op") == "delete").select("seq", "item_id"))
     ids = catalog.select("item_id").distinct()
     first = deletes.join(ids, "item_id", "left_semi").groupBy("item_id").agg(F.min("seq").alias("_first"))
     joined = deletes.join(first, "item_id", "left")
@@ -149,7 +149,7 @@ def delete_outcomes(catalog: DataFrame, requests: DataFrame) -> DataFrame:
 
 def surviving_after_deletes(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """Catalog rows whose id no delete request names."""
-    deleted = one_per_seq(requests).where((F.col("op") == "delete") & F.col("item_id").isNotNull()).select("item_id")
+    deleted = requests.where((F.col("op") == "delete") & F.col("item_id").isNotNull()).select("item_id").distinct()
     return catalog.join(deleted, "item_id", "left_anti")
 
 

@@ -14,8 +14,8 @@ ITEM_LINE_FIELDS = 6
 
 
 def one_per_line(lines: DataFrame) -> DataFrame:
-    """Rows equal in (file_name, line_no) are copies of one line; keep one."""
-    return lines.dropDuplicates(LINE_KEY)
+    """Rows equal in (file_name, line_no) are whole copies of one line (a file landing twice); keep one."""
+    return lines.distinct()
 
 
 def integer_lines(lines: DataFrame) -> DataFrame:

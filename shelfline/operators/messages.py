@@ -13,9 +13,14 @@ from .running import running
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
-def one_per_message(messages: DataFrame) -> DataFrame:
-    """Collapse rows repeated with the same (topic, partition, offset); such rows are copies."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+def one_per_message(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Collapse rows repeated with the same (topic, partition, offset). Such rows are whole
+    copies (the same file landing twice), so a plain ``distinct`` collapses them with a hash
+    aggregation on the row itself, combined map-side before any shuffle. Projecting ``columns``
+    (with the message key) first keeps the scan to the columns a job needs."""
+    if columns is not None:
+        messages = messages.select(*dict.fromkeys([*MESSAGE_KEY, *columns]))
+    return messages.distinct()
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -38,13 +43,13 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
 
 def decode_items(messages: DataFrame) -> DataFrame:
     """One decoded row per message: partition, offset, timestamp, decodable and the six fields."""
-    decoded = decode_messages(one_per_message(messages), keep=["partition", "offset", "timestamp"])
+    decoded = decode_messages(one_per_message(messages, ["timestamp", "value"]), keep=["partition", "offset", "timestamp"])
     return decoded.drop("corrupt_record")
 
 
 def json_decode(messages: DataFrame) -> DataFrame:
     """Decoded fields plus ``corrupt_record``: the raw text of every malformed message."""
-    decoded = decode_messages(one_per_message(messages), keep=["partition", "offset"])
+    decoded = decode_messages(one_per_message(messages, ["value"]), keep=["partition", "offset"])
     return decoded.drop("decodable")
 
 
@@ -154,7 +159,7 @@ def redelivery_report(messages: DataFrame) -> DataFrame:
 def late_messages(messages: DataFrame, width: int | None = None) -> DataFrame:
     """Messages stamped earlier than some message at a lower offset of the same partition,
     with how late they are in microseconds."""
-    one = one_per_message(messages).select("topic", "partition", "offset", "timestamp")
+    one = one_per_message(messages, ["timestamp"])
     kwargs = {"width": width} if width else {}
     scanned = running(one, ["topic", "partition"], "offset", "timestamp", "_high", how="max", **kwargs)
     lateness = F.unix_micros(F.col("_high")) - F.unix_micros(F.col("timestamp"))

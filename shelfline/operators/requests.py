@@ -14,8 +14,9 @@ ID_OPS = ["delete", "get_by_id"]
 
 
 def one_per_seq(requests: DataFrame) -> DataFrame:
-    """Rows equal in ``seq`` are copies of one request; keep one."""
-    return requests.dropDuplicates(["seq"])
+    """Rows equal in ``seq`` are whole copies of one request (the log shipped twice); keep one.
+    Project the needed columns (with ``seq``) before calling, so the scan stays narrow."""
+    return requests.distinct()
 
 
 def request_name():
