@@ -435,3 +435,10 @@ def catalog_replay_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log replayed one day at a time; each day's closing catalog summarised."""
     work = new_work_dir(spark, "replay-by-day")
     return daily_replay.replay_by_day(spark, _catalog(spark, data_dir), _requests(spark, data_dir), work)
+
+
+def message_counts_by_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute message counts kept current by a stream over the topic."""
+    work = new_work_dir(spark, "minute-counts")
+    jobs.minute_counts_stream(read_table_stream(spark, data_dir, "item_messages"), f"{work}/out", f"{work}/checkpoint")
+    return jobs.read_minute_counts(spark, f"{work}/out")
