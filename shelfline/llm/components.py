@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from shelfline.session import materialize
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a root or has exactly one edge to a root."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.up").alias("ups"), F.min("end.up").alias("least"))
+    return nodes.filter((F.col("ups") > 1) | ((F.col("ups") > 0) & (F.col("least") == 0))).isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b: long); the root is the component's least node.
 
@@ -15,8 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours of a node to the least of them, so the number of steps grows with the logarithm of
     the graph's size. Every step is written, so a lost executor repeats one step at most."""
     edges = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges, before = materialize(edges.distinct(), "edges"), None
-    while True:
+    edges = materialize(edges.distinct(), "edges")
+    while not _are_stars(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
@@ -24,8 +31,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("root"))
         small = large.join(least, "a").filter("b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
         edges = materialize(small.union(least.select("a", F.col("root").alias("b"))).distinct(), "edges")
-        now = edges.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x")).first()
-        if now == before:
-            break
-        before = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())

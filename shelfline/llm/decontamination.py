@@ -24,7 +24,6 @@ from shelfline.llm.words import mix, read_shingles
 from shelfline.session import materialize
 from shelfline.tables import read_table
 
-SMALLEST = 16  # shingles in the smallest size class
 HASHES = 40  # finds an item contained at 0.8 in its window with a chance above 0.999
 FILTER_BITS = 24  # the filter of the items' MinHash values has 2^24 bits (2 MB), however many items there are
 
@@ -47,7 +46,7 @@ def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sizes, keys, sets = [], [], [], []
         for item, own in zip(batch.column(0).to_pylist(), np.split(shingles, np.cumsum(counts)[:-1])):
             if len(own):
-                level = max(0, int(np.ceil(np.log2(len(own) / SMALLEST))))
+                level = (len(own) - 1).bit_length()  # 2^level shingles at most, more than half as many
                 least = np.array([(own * s).min() for s in _seeds()], np.uint64)
                 ids.append(item)
                 sizes.append(level)
@@ -69,18 +68,18 @@ def _window_rows(levels: list[int], known) -> callable:
                     continue
                 ends = np.cumsum(counts)
                 # cells[level]: first shingle and row of each half window of that size class
-                cells = []
-                for level in range(max(levels) + 1):
-                    width = SMALLEST << level
+                cells = {}
+                for level in range(min(levels), max(levels) + 1):
+                    width = 1 << level
                     per_row = -(-counts // width)
                     row = np.repeat(np.arange(len(counts)), per_row)
                     nth = np.arange(len(row)) - np.repeat(np.cumsum(per_row) - per_row, per_row)
-                    cells.append(((ends - counts)[row] + nth * width, row))
+                    cells[level] = ((ends - counts)[row] + nth * width, row)
                 hits: dict[tuple[int, int], list[int]] = {}
                 for seed in _seeds():
-                    least, start = shingles * seed, np.zeros(0)
-                    for level, (first, row) in enumerate(cells):
-                        at = first if level == 0 else np.searchsorted(start, first)
+                    least, start = shingles * seed, None
+                    for level, (first, row) in cells.items():
+                        at = first if start is None else np.searchsorted(start, first)
                         least, start = np.minimum.reduceat(least, at), first
                         if level in levels:
                             pair = least.copy()
@@ -97,7 +96,7 @@ def _window_rows(levels: list[int], known) -> callable:
                     ids.append(doc[row])
                     places.append(int(first - (ends - counts)[row]) * 64 + level)
                     keys.append(np.array(own, np.uint64))
-                    sets.append(np.unique(shingles[first : min(first + (2 * SMALLEST << level), ends[row])]))
+                    sets.append(np.unique(shingles[first : min(first + (2 << level), ends[row])]))
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.int64()), _long_lists(keys), _long_lists(sets)], ["doc_id", "place", "keys", "window_set"])
 
     return run

@@ -115,8 +115,8 @@ def draw_mixture(
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """``docs`` drawn to the default weights; columns stay as they are."""
-    tree = docs.withColumn("domain", text_domain(F.col("text"))) if "domain" not in docs.columns else docs
-    return draw_mixture(tree).select(*docs.columns)
+    tree = docs.select("doc_id", "text", "lang", "source", text_domain(F.col("text")).alias("domain"), F.struct("*").alias("row"))
+    return draw_mixture(tree).select("row.*")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,13 +74,15 @@ def _cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
 
 
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` with the repeated sentences cut from ``text``, and ``cut_chars``, how much that was."""
-    ranges = find_repeated_spans(docs).groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_list(F.struct("start", "end")).alias("cut_ranges"))
-    both = docs.join(ranges, docs["doc_id"] == F.col("cut_id"), "left")
-    cut = F.pandas_udf(_cut, "string")("text", "cut_ranges")
-    both = both.withColumn("cut_text", F.when(F.col("cut_ranges").isNull(), F.col("text")).otherwise(cut))
-    gone = F.coalesce(F.length("text") - F.length("cut_text"), F.lit(0)).alias("cut_chars")
-    return both.select(*(F.col("cut_text").alias("text") if c == "text" else docs[c] for c in docs.columns), gone)
+    """``docs`` with the repeated sentences cut from ``text``, and ``cut_chars``, how much that was (it
+    replaces a column of that name)."""
+    ranges = find_repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    both = rows.join(ranges, "doc_id", "left")
+    cut = F.pandas_udf(_cut, "string")("text", "ranges")
+    both = both.withColumn("kept", F.when(F.col("ranges").isNull(), F.col("text")).otherwise(cut))
+    columns = [F.col("kept").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "cut_chars"]
+    return both.select(*columns, F.coalesce(F.length("text") - F.length("kept"), F.lit(0)).alias("cut_chars"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

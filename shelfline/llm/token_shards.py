@@ -50,8 +50,8 @@ def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def encode_sequences(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """(doc_id, part, tokens): each text's sequences of LENGTH little-endian 16-bit ids."""
+def encode_sequences(docs: DataFrame, vocabulary: str | None = None, length: int = LENGTH) -> DataFrame:
+    """(doc_id, part, tokens): each text's sequences of ``length`` little-endian 16-bit ids."""
     ranks = share_vocabulary(docs.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,42 +61,46 @@ def encode_sequences(docs: DataFrame, vocabulary: str | None = None) -> DataFram
                 rows, parts, tokens = [], [], []
                 for row, text in enumerate(batch.column("text").to_pylist()):
                     ids = np.array(encoding.encode_ordinary(text or ""), TOKEN)
-                    n = len(ids) // LENGTH + 1
-                    padded = np.full(n * LENGTH, END_OF_TEXT, TOKEN)
+                    n = len(ids) // length + 1
+                    padded = np.full(n * length, END_OF_TEXT, TOKEN)
                     padded[: len(ids)] = ids
                     rows += [row] * n
                     parts += range(n)
-                    tokens += [s.tobytes() for s in padded.reshape(n, LENGTH)]
+                    tokens += [s.tobytes() for s in padded.reshape(n, length)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(parts, pa.int32()), pa.array(tokens, pa.binary())], ["doc_id", "part", "tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, part int, tokens binary")
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Joins the sequences of ROW consecutive slots into one payload."""
+def _pack(shard: int) -> callable:
+    """Joins the sequences of up to ROW consecutive slots of a shard into one payload."""
     names = ["shard", "first_slot", "doc_ids", "parts", "payload"]
+    size = min(ROW, shard)
 
     def row(slots: list[int], ids: list, parts: list[int], tokens: list[bytes]) -> pa.RecordBatch:
-        values = [[slots[0] // SHARD], [slots[0]], [ids], [parts], [b"".join(tokens)]]
+        values = [[slots[0] // shard], [slots[0]], [ids], [parts], [b"".join(tokens)]]
         kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)], names)
 
-    held: tuple[list, ...] = ([], [], [], [])
-    for batch in batches:
-        for values in zip(*(batch.column(c).to_pylist() for c in ("slot", "doc_id", "part", "tokens"))):
-            if held[0] and values[0] // ROW != held[0][0] // ROW:
-                yield row(*held)
-                held = ([], [], [], [])
-            for column, value in zip(held, values):
-                column.append(value)
-    if held[0]:
-        yield row(*held)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: tuple[list, ...] = ([], [], [], [])
+        for batch in batches:
+            for values in zip(*(batch.column(c).to_pylist() for c in ("slot", "doc_id", "part", "tokens"))):
+                if held[0] and values[0] % shard % size == 0:
+                    yield row(*held)
+                    held = ([], [], [], [])
+                for column, value in zip(held, values):
+                    column.append(value)
+        if held[0]:
+            yield row(*held)
+
+    return run
 
 
-def order_for_training(docs: DataFrame, key: int = 2024, vocabulary: str | None = None) -> DataFrame:
+def order_for_training(docs: DataFrame, key: int = 2024, vocabulary: str | None = None, length: int = LENGTH, shard: int = SHARD) -> DataFrame:
     """Rows of ROW consecutive slots, in order within each shard: shard, first_slot, the doc_ids and parts
-    of the sequences, and their ids as ``payload`` with a stride of 2 * LENGTH bytes."""
-    encoded = materialize(encode_sequences(docs, vocabulary), "sequences")
+    of the sequences, and their ids as ``payload`` with a stride of 2 * ``length`` bytes."""
+    encoded = materialize(encode_sequences(docs, vocabulary, length), "sequences")
     placed = encoded.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
     files = placed.groupBy("file").count()
     before = F.sum("count").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
@@ -108,9 +112,9 @@ def order_for_training(docs: DataFrame, key: int = 2024, vocabulary: str | None
         return pd.Series(permute(index.to_numpy(), n, key))
 
     rows = placed.join(files.select("file", "before"), "file").select("doc_id", "part", "tokens", slot(F.col("before") + F.col("row")).alias("slot"))
-    ranges = max(1, -(-n // SHARD))
-    rows = rows.repartitionById(ranges, F.floor(F.col("slot") / SHARD).cast("int")).sortWithinPartitions("slot")
-    return rows.mapInArrow(_pack, "shard long, first_slot long, doc_ids array<long>, parts array<int>, payload binary")
+    ranges = max(1, -(-n // shard))
+    rows = rows.repartitionById(ranges, F.floor(F.col("slot") / shard).cast("int")).sortWithinPartitions("slot")
+    return rows.mapInArrow(_pack(shard), "shard long, first_slot long, doc_ids array<long>, parts array<int>, payload binary")
 
 
 def write_shard_files(rows: DataFrame, folder: str) -> DataFrame:
@@ -145,17 +149,17 @@ def write_shard_files(rows: DataFrame, folder: str) -> DataFrame:
     return materialize(ordered.mapInArrow(write, "shard long, path string, n_bytes long"), "shard-files")
 
 
-def read_slots(folder: str, first: int, count: int) -> np.ndarray:
+def read_slots(folder: str, first: int, count: int, length: int = LENGTH, shard: int = SHARD) -> np.ndarray:
     """The token ids of ``count`` slots from ``first`` on, read by position from the shard files."""
     store, base = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
-    stride, parts = LENGTH * TOKEN.itemsize, []
+    stride, parts = length * TOKEN.itemsize, []
     while count > 0:
-        take = min(count, SHARD - first % SHARD)
-        with store.open_input_file(f"{base}/shard-{first // SHARD:08d}.bin") as f:
-            f.seek(first % SHARD * stride)
-            parts.append(np.frombuffer(f.read(take * stride), TOKEN).reshape(-1, LENGTH))
+        take = min(count, shard - first % shard)
+        with store.open_input_file(f"{base}/shard-{first // shard:08d}.bin") as f:
+            f.seek(first % shard * stride)
+            parts.append(np.frombuffer(f.read(take * stride), TOKEN).reshape(-1, length))
         first, count = first + take, count - take
-    return np.concatenate(parts) if parts else np.zeros((0, LENGTH), TOKEN)
+    return np.concatenate(parts) if parts else np.zeros((0, length), TOKEN)
 
 
 def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
