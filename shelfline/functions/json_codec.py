@@ -11,6 +11,7 @@ _DECODE_SCHEMA = (
     "item_id BIGINT, item_name STRING, description STRING, price FLOAT, tax FLOAT, "
     "tax_with_price FLOAT, _corrupt STRING"
 )
+_REST_SCHEMA = _DECODE_SCHEMA.removeprefix("item_id BIGINT, ")
 _DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 FLOAT_MEMBERS = ["price", "tax", "tax_with_price"]
@@ -26,6 +27,20 @@ def _member_kind(text: Column, member: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{member}", "variant"))
 
 
+def is_json_object(text: Column) -> Column:
+    """True when the whole text is one JSON object. The reader stops at the closing brace, so the text
+    is also read as a list's first element: anything after the object changes the list's length."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(F.lit(1))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",1]"))).eqNullSafe(F.lit(2))
+    return F.json_object_keys(text).isNotNull() & alone & followed
+
+
+def _has_wide_id_only(text: Column) -> Column:
+    """True when the reader's only complaint is an integer id beyond 64 bits, which is null, not corrupt."""
+    wide = F.get_json_object(text, "$.item_id").rlike(r"^-?[0-9]{19,}\z") & ~_member_kind(text, "item_id").eqNullSafe(F.lit("STRING"))
+    return F.coalesce(wide & F.from_json(text, _REST_SCHEMA, _DECODE_OPTIONS)["_corrupt"].isNull(), F.lit(False))
+
+
 def decode_item(text: Column) -> Column:
     """Decode item JSON text into a struct of the six item fields plus two flags.
 
@@ -35,7 +50,7 @@ def decode_item(text: Column) -> Column:
     unaffected. Text members take a JSON string, or the literal text of a number or boolean.
     """
     parsed = F.from_json(text, _DECODE_SCHEMA, _DECODE_OPTIONS)
-    is_object = F.json_object_keys(text).isNotNull()
+    is_object = is_json_object(text)
     fields = {}
     wrong_kind = []
     for name in ITEM_COLUMNS:
@@ -57,7 +72,7 @@ def decode_item(text: Column) -> Column:
             fields[name] = raw
     corrupt = (
         F.coalesce(F.length(text) > 0, F.lit(False))
-        & (~is_object | parsed["_corrupt"].isNotNull() | F.greatest(*wrong_kind))
+        & (~is_object | F.when(parsed["_corrupt"].isNotNull(), ~_has_wide_id_only(text)).otherwise(F.lit(False)) | F.greatest(*wrong_kind))
     )
     out = [is_object.alias("decodable")]
     for name in ITEM_COLUMNS:

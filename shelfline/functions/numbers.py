@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from ..schema import INT32_MAX, INT32_MIN
 
 # A number text of a request body: optional sign, ASCII digits, optional fraction, optional exponent.
-NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # An integer line: optional sign, ASCII digits, optionally a point and more digits.
-INTEGER_LINE = r"^([+-]?)([0-9]+)(\.[0-9]+)?$"
+INTEGER_LINE = r"^([+-]?)([0-9]+)(\.[0-9]+)?\z"
 
 
 def trim_blanks(text: Column) -> Column:
     """Remove leading and trailing spaces, tabs and line breaks."""
-    return F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
 
 
 def is_number_text(text: Column) -> Column:
@@ -35,7 +35,7 @@ def text_to_int(text: Column) -> Column:
     Leading and trailing ASCII white space and control characters are ignored. Exponents,
     commas, NaN, non-ASCII digits and values outside the 32-bit range give null.
     """
-    trimmed = F.regexp_replace(text, r"^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+$", "")
+    trimmed = F.regexp_replace(text, r"^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+\z", "")
     sign = F.regexp_extract(trimmed, INTEGER_LINE, 1)
     digits = F.regexp_replace(F.regexp_extract(trimmed, INTEGER_LINE, 2), r"^0+(?=[0-9])", "")
     whole = F.when(F.length(digits) <= 11, F.concat(sign, digits).try_cast("bigint"))

@@ -39,11 +39,11 @@ def split_item_lines(lines: DataFrame) -> DataFrame:
     return one_per_line(lines).select(*LINE_KEY, fields.alias("fields"), F.size(fields).cast("int").alias("field_count"))
 
 
-_ID_TEXT = r"^[+-]?[0-9]+$"
+_ID_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _id_value(text):
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(text, r"^\s+|\s+\z", "")
     digits_ok = trimmed.rlike(_ID_TEXT)
     value = F.when(digits_ok & (F.length(F.regexp_replace(trimmed, r"^[+-]?0*", "")) <= 11), trimmed.try_cast("bigint"))
     return F.when(value.between(INT32_MIN, INT32_MAX), value)

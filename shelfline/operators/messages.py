@@ -132,9 +132,8 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     partition. Grouping on those columns keeps the lowest offset of each group, so both
     repeated rows and redeliveries collapse in one aggregation with map-side combining.
     """
-    group = ["topic", "partition", "key", "value", "timestamp"]
-    first = messages.groupBy(*group).agg(F.min_by(F.struct("offset", "timestampType"), F.col("offset")).alias("_f"))
-    return first.select(*[F.col(f"_f.{c}").alias(c) if c in ("offset", "timestampType") else F.col(c) for c in ENVELOPE_COLUMNS])
+    group = [c for c in ENVELOPE_COLUMNS if c != "offset"]
+    return messages.groupBy(*group).agg(F.min("offset").alias("offset")).select(*ENVELOPE_COLUMNS)
 
 
 def redelivery_report(messages: DataFrame) -> DataFrame:

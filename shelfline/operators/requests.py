@@ -116,7 +116,7 @@ def request_log_health(requests: DataFrame, width: int | None = None) -> DataFra
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
-    once = one_per_seq(requests).select(F.lit(0).alias("_all"), "seq", "received_at")
+    once = one_per_seq(requests.select("seq", "received_at")).select(F.lit(0).alias("_all"), "seq", "received_at")
     kwargs = {"width": width} if width else {}
     scanned = running(once, ["_all"], "seq", "received_at", "_high", how="max", **kwargs)
     gap = F.unix_micros("_high") - F.unix_micros("received_at")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from ..operators import quality as q
 from ..operators.replay import Replay, replay
 from ..operators.requests import one_per_seq
 from ..schema import ITEM_COLUMNS
+from ..session import materialize
 from ..sinks.topic import write_topic
 
 
@@ -89,18 +90,17 @@ def ingest_upserts(
     )
     items.write.mode("overwrite").parquet(f"{out_dir}/published_items")
     published = spark.read.parquet(f"{out_dir}/published_items")
-    write_topic(cat.catalog_messages(published), topic, path=topic_path or f"{out_dir}/topic", bootstrap_servers=bootstrap_servers)
+    write_topic(cat.catalog_messages(published.repartition("item_id").sortWithinPartitions("item_id", "seq")), topic, path=topic_path or f"{out_dir}/topic", bootstrap_servers=bootstrap_servers)
     return published
 
 
 def quality_run(
     spark: SparkSession, table: DataFrame, rule_suites: DataFrame, store_path: str, run_time: datetime | None = None
 ) -> DataFrame:
-    """Run every suite on ``table`` in one scan and append one result row per rule to the
-    result store under the run's name; earlier runs stay. Returns this run's rows."""
-    run_time = run_time or datetime.utcnow().replace(microsecond=0)
-    results = q.quality_run(table, rule_suites, run_time)
-    results.write.mode("append").partitionBy("run_name").parquet(store_path)
-    names = [r.run_name for r in results.select("run_name").distinct().collect()]
-    stored = spark.read.parquet(store_path)
-    return stored.where(F.col("run_name").isin(names)).select(*results.columns)
+    """Run every suite on ``table`` in one scan and store one result row per rule under the run's
+    name; earlier runs stay, and a retried run replaces its own rows. Returns this run's rows."""
+    run_time = run_time or datetime.now(UTC).replace(microsecond=0)
+    results = materialize(q.quality_run(table, rule_suites, run_time), "quality-run")
+    store = results.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    store.partitionBy("run_name").parquet(store_path)
+    return results

@@ -9,20 +9,24 @@ from the day it begins up to the day before it ends. Expanding versions into exa
 days emits only output rows.
 
 Snapshots are written partitioned by day together with each day's high-water mark. A
-restart finds the last committed day, starts from its snapshot and replays only later days.
+restart compares each day's number of requests with what was committed. It begins at the earliest
+day that is new or got late requests, from the snapshot of the day before, and replaces the days it
+replays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.replay import item_versions, replay
 from ..operators.requests import one_per_seq
 from ..operators.running import dense_ids
 from ..schema import ITEM_COLUMNS
+from ..session import materialize
 from ..operators.catalog import high_water_mark, with_scalar
 
+SUMMARY_COLUMNS = ["day", "requests", "items", "price_total", "max_item_id"]
 STRIDE = 1 << 40  # requests per day are ranked below this bound
 
 
@@ -32,21 +36,36 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _replace_days(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` by day; days that they hold replace earlier ones, other days stay."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def utc_day(time: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def replay_by_day(spark: SparkSession, catalog: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
     """Per day with requests: requests, items, price_total and max_item_id of the closing
     catalog. Writes each day's snapshot under ``out_dir/snapshots`` and a summary per day."""
     summary_path = f"{out_dir}/summary"
     start_catalog = catalog.select(*ITEM_COLUMNS)
     start_hwm = high_water_mark(start_catalog)
-    reqs = one_per_seq(requests).withColumn("day", F.to_date("received_at"))
+    reqs = one_per_seq(requests).withColumn("day", utc_day("received_at"))
     if _committed(spark, summary_path):
-        done = spark.read.parquet(summary_path)
-        last = done.agg(F.max("day").alias("d")).collect()[0].d
+        done = materialize(spark.read.parquet(summary_path), "replay-days")
+        counts = reqs.groupBy("day").agg(F.count_distinct("seq").alias("_now"))
+        changed = counts.join(done, "day", "left").where(~F.col("requests").eqNullSafe(F.col("_now")))
+        reopened = changed.agg(F.min("day").alias("d")).first().d
+        if reopened is None:
+            return done.select(*SUMMARY_COLUMNS)
+        last = done.where(F.col("day") < F.lit(reopened)).agg(F.max("day").alias("d")).first().d
+        reqs = reqs.where(F.col("day") >= F.lit(reopened))
         if last is not None:
-            start_catalog = spark.read.parquet(f"{out_dir}/snapshots").where(F.col("day") == F.lit(last)).select(*ITEM_COLUMNS)
+            closing = spark.read.parquet(f"{out_dir}/snapshots").where(F.col("day") == F.lit(last))
+            start_catalog = materialize(closing.select(*ITEM_COLUMNS), "replay-start")
             start_hwm = done.where(F.col("day") == F.lit(last)).select(F.col("high_water").alias("_hwm"))
-            reqs = reqs.where(F.col("day") > F.lit(last))
-            summary_path = f"{out_dir}/summary-after-{last.isoformat()}"
 
     # Calendar days that have requests, indexed in date order (bounded by the calendar span).
     days = reqs.select("day").distinct()
@@ -68,7 +87,7 @@ def replay_by_day(spark: SparkSession, catalog: DataFrame, requests: DataFrame,
     ).where(F.col("_to") > F.col("_from"))
     daily = spans.select(*ITEM_COLUMNS, F.explode(F.sequence("_from", F.col("_to") - 1)).alias("day_idx"))
     snapshots = daily.join(F.broadcast(days), "day_idx").drop("day_idx")
-    snapshots.write.mode("append").partitionBy("day").parquet(f"{out_dir}/snapshots")
+    _replace_days(snapshots, f"{out_dir}/snapshots")
 
     created = result.created_rows.select(F.floor(F.col("c") / STRIDE).cast("bigint").alias("day_idx"))
     issued = days.join(created.groupBy("day_idx").agg(F.count(F.lit(1)).alias("_new")), "day_idx", "left")
@@ -98,8 +117,5 @@ def replay_by_day(spark: SparkSession, catalog: DataFrame, requests: DataFrame,
             "high_water",
         )
     )
-    summary.write.mode("overwrite").parquet(summary_path)
-    out = spark.read.parquet(f"{out_dir}/summary")
-    if summary_path != f"{out_dir}/summary":
-        out = out.unionByName(spark.read.parquet(summary_path))
-    return out.drop("high_water")
+    _replace_days(summary, summary_path)
+    return spark.read.parquet(summary_path).select(*SUMMARY_COLUMNS)

@@ -379,7 +379,7 @@ def stream_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded items passed through a stream that records per-batch counts."""
     work = new_work_dir(spark, "tap")
     jobs.tap(read_table_stream(spark, data_dir, "item_messages"), f"{work}/out", f"{work}/checkpoint", f"{work}/metrics")
-    return spark.read.parquet(f"{work}/out")
+    return jobs.read_tap(spark, f"{work}/out")
 
 
 def row_writer_sink(spark: SparkSession, data_dir: str) -> DataFrame:
