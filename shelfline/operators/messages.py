@@ -125,6 +125,23 @@ def serving_rows(decoded: DataFrame, threshold: float = PRICE_THRESHOLD) -> Data
     return last_item_per_id(qualifying).select(*ITEM_COLUMNS)
 
 
+def message_fates(decoded: DataFrame, threshold: float = PRICE_THRESHOLD) -> DataFrame:
+    """What became of every message: served (its item's row comes from it), replaced by a later
+    message, or the first reason why it can't be served."""
+    served = last_item_per_id(filter_price(keyed_rows(decoded), threshold))
+    served = served.select("partition", "offset", F.lit(True).alias("_served"))
+    fate = (
+        F.when(~F.col("decodable"), F.lit("not_an_item"))
+        .when(F.col("item_id").isNull(), F.lit("id_missing"))
+        .when(~in_int32(F.col("item_id")), F.lit("id_out_of_range"))
+        .when(F.col("price").isNull(), F.lit("price_missing"))
+        .when(~price_over(F.col("price"), threshold), F.lit("price_too_low"))
+        .when(F.col("_served"), F.lit("served"))
+        .otherwise(F.lit("replaced"))
+    )
+    return decoded.join(served, ["partition", "offset"], "left").select("partition", "offset", "item_id", "price", fate.alias("fate"))
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Envelope of every message that is not a redelivery, one row per (topic, partition, offset).
 

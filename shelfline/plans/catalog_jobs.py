@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +95,20 @@ def ingest_upserts(
     return published
 
 
+def validate_stages(
+    stages: dict[str, DataFrame], rule_suites: DataFrame, store_path: str, run_time: datetime | None = None
+) -> DataFrame:
+    """Run every suite on the table of every stage and store the results under the run's name; earlier
+    runs stay. A failing suite is a result and stops nothing. Returns this run's rows."""
+    run_time = run_time or datetime.now(UTC).replace(microsecond=0)
+    parts = [q.run_suite(table, rule_suites).select(F.lit(stage).alias("stage"), "*") for stage, table in stages.items()]
+    results = materialize(reduce(DataFrame.unionByName, parts), "stage-results")
+    named = results.withColumn("run_name", q.run_name(run_time, F.col("suite_name")))
+    store = named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    store.partitionBy("run_name").parquet(store_path)
+    return results
+
+
 def quality_run(
     spark: SparkSession, table: DataFrame, rule_suites: DataFrame, store_path: str, run_time: datetime | None = None
 ) -> DataFrame:

@@ -270,6 +270,11 @@ def item_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.price_changes(_decoded(spark, data_dir))
 
 
+def message_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every topic message: served, replaced by a later one, or why it was dropped."""
+    return msg.message_fates(_decoded(spark, data_dir))
+
+
 def publish_catalog_messages_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog row as a keyed JSON message (not yet written)."""
     return cat.catalog_messages(_catalog(spark, data_dir))
@@ -283,6 +288,11 @@ def read_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.current_rows(read_table(spark, data_dir, "serving_writes"))
 
 
+def serving_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every serving write with the batches in which it was current."""
+    return sv.write_history(read_table(spark, data_dir, "serving_writes"))
+
+
 def serving_catalog_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item classified as same, stale, missing, not_served or not_in_catalog."""
     return sv.reconcile(read_serving_table(spark, data_dir), _catalog(spark, data_dir))
@@ -437,6 +447,30 @@ def catalog_replay_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_replay.replay_by_day(spark, _catalog(spark, data_dir), _requests(spark, data_dir), work)
 
 
+def requests_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserts applied to the catalog, published to the topic and taken into the serving table."""
+    work = new_work_dir(spark, "requests-to-serving")
+    daily.ingest_and_serve(spark, data_dir, work)
+    return spark.read.parquet(f"{work}/serving-table")
+
+
+def resync_serving_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that bring the serving table in line with the catalog; they and the repaired table are written."""
+    work = new_work_dir(spark, "resync")
+    served = read_serving_table(spark, data_dir)
+    sv.catalog_changes(served, _catalog(spark, data_dir)).write.parquet(f"{work}/changes")
+    changes = spark.read.parquet(f"{work}/changes")
+    sv.apply_changes(served, changes).write.parquet(f"{work}/serving-table")
+    return changes
+
+
+def validate_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule suite on the catalog, the decoded topic and the serving table."""
+    stages = {"catalog": _catalog(spark, data_dir), "topic": _decoded(spark, data_dir), "serving": read_serving_table(spark, data_dir)}
+    work = new_work_dir(spark, "stage-validation")
+    return jobs_catalog.validate_stages(stages, read_table(spark, data_dir, "rule_suites"), f"{work}/results")
+
+
 def message_counts_by_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute message counts kept current by a stream over the topic."""
     work = new_work_dir(spark, "minute-counts")

@@ -50,6 +50,7 @@ REFERENCE = {
     "check_between": quality.CHECK_BETWEEN_SQL,
     "validation_report": quality.VALIDATION_REPORT_SQL,
     "read_serving_table": serving.CURRENT_ROWS_SQL,
+    "serving_history": serving.WRITE_HISTORY_SQL,
     "number_file_totals": lines.NUMBER_FILE_TOTALS_SQL,
 }
 
@@ -69,6 +70,6 @@ def test_matches_reference_sql(spark, request, folder, name):
     con = duckdb.connect()
     for table in ("item_catalog", "item_requests", "item_messages", "serving_writes", "number_lines", "rule_suites", "validation_history"):
         con.sql(f"CREATE VIEW {table} AS SELECT * FROM '{d}/{table}.parquet'")
-    expected = sorted(tuple(_norm(x) for x in r) for r in con.sql(REFERENCE[name]).fetchall())
-    got = sorted(tuple(_norm(x) for x in r) for r in getattr(queries, name)(spark, d).collect())
+    expected = sorted((tuple(_norm(x) for x in r) for r in con.sql(REFERENCE[name]).fetchall()), key=repr)
+    got = sorted((tuple(_norm(x) for x in r) for r in getattr(queries, name)(spark, d).collect()), key=repr)
     assert got == expected
