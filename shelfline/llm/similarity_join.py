@@ -149,7 +149,8 @@ def classify_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     sets = materialize(sets, "sets")
     # one row of each set gives its buckets
     paths = rows.join(sets.select("set_id", F.col("kept_id").alias("doc_id")), ["set_id", "doc_id"]).select("set_id", F.explode("buckets").alias("bucket"))
-    paths = materialize(paths, "buckets")
+    # dealt by bucket once, for both the aggregation and the join
+    paths = materialize(paths, "buckets").filter("bucket is not null and set_id is not null").repartition("bucket")
     shared = paths.groupBy("bucket").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low != high")
     edges = paths.join(shared, "bucket").select(F.col("set_id").alias("a"), F.col("low").alias("b"))
     blocks = materialize(connected_components(edges).select(F.col("node").alias("set_id"), F.col("root").alias("block")), "blocks")
@@ -158,7 +159,7 @@ def classify_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     tiles = members.groupBy("block").agg(F.greatest(F.ceil(F.count("*") / TILE_SETS), F.ceil(F.sum("size") / TILE_SHINGLES)).cast("int").alias("tiles"))
     members = members.join(tiles, "block").withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles").cast("int"))
     members = materialize(members, "members")
-    texts = docs.join(members, docs["doc_id"] == members["kept_id"]).dropDuplicates(["set_id"])
+    texts = docs.join(members, docs["doc_id"] == members["kept_id"]).dropDuplicates(["doc_id", "set_id"])
     texts = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     texts = texts.select("block", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "tile", "set_id", "copies", "text")
     texts = texts.repartition("block", "i", "j").sortWithinPartitions("block", "i", "j")
