@@ -14,11 +14,9 @@ on the *times at which the name's state changes*:
   absent again and the next upsert or list insert creates the next row.
 
 Every step is a join or an aggregation keyed by name or id, or a bucketed ordered scan
-(``running``), so hot names are split across tasks. Deletes of ids created during the
-replay depend on the ids assigned, which depend on which requests create rows; the replay
-iterates that pair of steps to its fixed point. Each round fixes at least the earliest
-remaining disagreement in seq order, and a log whose deletes never name a created id is
-exact after the first round.
+(``running``), so hot names are split across tasks. A log whose deletes never name an id
+created during the replay is exact after one such pass. Otherwise ids and deletes depend on
+each other, and ``creations`` resolves them on a reduced log in windows of bounded size.
 """
 
 from __future__ import annotations
@@ -31,6 +29,7 @@ from pyspark.sql import functions as F
 from ..schema import ITEM_COLUMNS
 from ..session import materialize
 from .catalog import VALUE_COLUMNS, high_water_mark, request_values, with_scalar
+from .creations import WINDOW, created_and_deleted
 from .requests import validated
 from .running import DEFAULT_WIDTH, dense_ids, running
 
@@ -67,11 +66,7 @@ def _first_after(events: DataFrame, restarts: DataFrame, width: int) -> DataFram
     return scanned.where((F.col("_probe") == 1) & F.col("_next").isNotNull()).select("name", F.col("_next").alias("c")).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-
-
-def replay(catalog: DataFrame, requests: DataFrame, high_water: DataFrame | None = None, width: int = DEFAULT_WIDTH) -> Replay:
+def replay(catalog: DataFrame, requests: DataFrame, high_water: DataFrame | None = None, width: int = DEFAULT_WIDTH, window: int = WINDOW) -> Replay:
     """Replay the ordered request log on a catalog snapshot.
 
     ``catalog`` holds the six item columns; ``high_water`` is a one-row DataFrame with
@@ -116,28 +111,17 @@ def replay(catalog: DataFrame, requests: DataFrame, high_water: DataFrame | None
     new_names = creators.select("name").distinct().join(names0.select("name"), "name", "left_anti")
     restarts0 = gone.unionByName(new_names.select("name", F.lit(BEFORE_ALL).alias("at")))
 
-    kills = None
-    rounds = 0
-    while True:
-        rounds += 1
-        restarts = restarts0 if kills is None else restarts0.unionByName(kills.select("name", F.col("e").alias("at")))
-        creations = _first_after(creators, restarts, width)
-        created = dense_ids(with_scalar(creations, high_water), "c", "new_id", base=F.col("_hwm"), width=width).drop("_hwm")
-        created = materialize(created, "replay-created")
-        killed = (
-            deletes.join(created, deletes["item_id"] == created["new_id"])
-            .where(F.col("seq") > F.col("c"))
-            .groupBy("name", "c", "new_id")
-            .agg(F.min("seq").alias("e"))
-        )
-        killed = materialize(killed, "replay-killed")
-        if kills is None:
-            if killed.isEmpty():
-                kills = killed
-                break
-        elif _same(kills, killed):
-            break
-        kills = killed
+    creations = _first_after(creators, restarts0, width)
+    created = dense_ids(with_scalar(creations, high_water), "c", "new_id", base=F.col("_hwm"), width=width).drop("_hwm")
+    created = materialize(created, "replay-created")
+    hits = deletes.join(created, deletes["item_id"] == created["new_id"]).where(F.col("seq") > F.col("c"))
+    if hits.isEmpty():
+        lives = created.withColumn("e", F.lit(None).cast("bigint"))
+    else:
+        issued = high_water.first()["_hwm"]
+        lives = materialize(created_and_deleted(creators, deletes, restarts0, issued, width, window), "replay-lives")
+        created = lives.drop("e")
+    kills = lives.where(F.col("e").isNotNull())
 
     cp_new = created.select("name", F.col("c").alias("at"), _state(F.col("new_id")).alias("state")).unionByName(
         kills.select("name", F.col("e").alias("at"), _state(F.lit(None)).alias("state"))
@@ -283,10 +267,20 @@ def item_versions(result: Replay) -> DataFrame:
         F.col("new_id").alias("item_id"), F.col("name").alias("item_name"), F.col("c").alias("valid_from_seq"),
         F.col("op").alias("change"), *VALUE_COLUMNS
     )
-    applied = (
-        values.join(rows, "name")
-        .where((F.col("born").isNull() | (F.col("seq") > F.col("born"))) & (F.col("dies").isNull() | (F.col("seq") < F.col("dies"))))
-        .select("item_id", F.col("name").alias("item_name"), F.col("seq").alias("valid_from_seq"), F.lit("update").alias("change"), *VALUE_COLUMNS)
+    # An update touches every live catalog row of its name, but at most one created row: the last
+    # one created before it, found by an ordered scan.
+    updates = values.select("name", "seq")
+    on_catalog = updates.join(rows_cat, "name").where(F.col("dies").isNull() | (F.col("seq") < F.col("dies")))
+    births = result.created_rows.select(
+        "name", F.col("c").alias("seq"), F.struct("new_id", F.coalesce("e", F.lit(NEVER)).alias("dies")).alias("_row")
+    )
+    scan = updates.withColumn("_row", F.lit(None).cast(births.schema["_row"].dataType)).withColumn("_birth", F.lit(1))
+    scan = running(scan.unionByName(births.withColumn("_birth", F.lit(0))), ["name"], "seq", "_row", "_last", how="last", tiebreak=["_birth"])
+    # the creating request itself is the row's first version, not an update of it
+    on_created = scan.where((F.col("_birth") == 1) & (F.col("seq") < F.col("_last.dies"))).select("seq", F.col("_last.new_id").alias("item_id"))
+    on_created = on_created.join(result.created_rows.select(F.col("c").alias("seq")), "seq", "left_anti")
+    applied = on_catalog.select("seq", "item_id").unionByName(on_created.select("seq", "item_id")).join(values, "seq").select(
+        "item_id", F.col("name").alias("item_name"), F.col("seq").alias("valid_from_seq"), F.lit("update").alias("change"), *VALUE_COLUMNS
     )
     versions = initial_cat.unionByName(initial_new).unionByName(applied)
     ordered = versions.withColumn("_o", F.coalesce("valid_from_seq", F.lit(BEFORE_ALL)))

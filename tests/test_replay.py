@@ -1,13 +1,14 @@
 """The set-based replay of the request log against a row-by-row model of the service."""
 
 import datetime
+import random
 
 import pyarrow.parquet as pq
 import pytest
 
 import sequential_model as model
 from shelfline.operators import catalog as cat
-from shelfline.operators.replay import replay
+from shelfline.operators.replay import item_versions, replay
 
 CATALOG_DDL = "item_id BIGINT, item_name STRING, description STRING, price FLOAT, tax FLOAT, tax_with_price FLOAT"
 REQUEST_DDL = (
@@ -27,10 +28,10 @@ def req(seq, op, name=None, price="10", tax="0.1", item_id=None, path=None, desc
     )
 
 
-def _check(spark, catalog_rows, request_rows):
+def _check(spark, catalog_rows, request_rows, **options):
     catalog = spark.createDataFrame([tuple(r.values()) for r in catalog_rows], CATALOG_DDL)
     requests = spark.createDataFrame([tuple(r.values()) for r in request_rows], REQUEST_DDL)
-    result = replay(catalog, requests)
+    result = replay(catalog, requests, **options)
     table, outcomes, hwm = model.replay(catalog_rows, request_rows)
     got_t = {r.item_id: (r.item_name, r.description, r.price, r.tax, r.tax_with_price) for r in result.table.collect()}
     got_o = {r.seq: (r.op, r.outcome, r.item_id) for r in result.outcomes.collect()}
@@ -72,7 +73,7 @@ def test_hand_made_log(spark):
 
 
 def test_delete_of_created_id(spark):
-    # Deletes that name ids issued during the replay: the replay iterates to its fixed point.
+    # Deletes that name ids issued during the replay, so later ids depend on them.
     catalog = [item(1, "a")]
     log = [
         req(1, "upsert", "x"),            # id 2
@@ -90,6 +91,30 @@ def test_delete_of_created_id(spark):
     _check(spark, catalog, log)
 
 
+@pytest.mark.parametrize("names, window", [(1, 500_000), (10, 500_000), (50, 500_000), (10, 25)])
+def test_created_rows_deleted_and_created_again(spark, names, window):
+    rng = random.Random(names)
+    catalog = [item(1, "n0"), item(2, "n0"), item(3, "other")]
+    log = []
+    for seq in range(1, 12 * names):
+        op = rng.choice(["upsert", "upsert", "insert_list", "update", "delete", "delete", "get_by_name", "get_by_id"])
+        named = op not in ("delete", "get_by_id")
+        log.append(req(seq, op, f"n{rng.randrange(names)}" if named else None, price=str(seq), item_id=None if named else rng.randrange(1, 4 + seq // 3)))
+    _check(spark, catalog, log, window=window)
+
+
+def test_versions_follow_the_live_row(spark):
+    catalog = spark.createDataFrame([tuple(item(1, "a").values()), tuple(item(2, "a").values())], CATALOG_DDL)
+    log = [req(1, "update", "a"), req(2, "delete", item_id=1), req(3, "update", "a"), req(4, "delete", item_id=2), req(5, "upsert", "a"),
+           req(6, "update", "a"), req(7, "delete", item_id=3), req(8, "update", "a"), req(9, "insert_list", "a"), req(10, "upsert", "a")]
+    result = replay(catalog, spark.createDataFrame([tuple(r.values()) for r in log], REQUEST_DDL))
+    got = {(r.item_id, r.valid_from_seq, r.valid_to_seq, r.change) for r in item_versions(result).collect()}
+    assert got == {
+        (1, None, 1, "catalog"), (1, 1, 2, "update"), (2, None, 1, "catalog"), (2, 1, 3, "update"), (2, 3, 4, "update"),
+        (3, 5, 6, "upsert"), (3, 6, 7, "update"), (4, 9, 10, "insert_list"), (4, 10, None, "update"),
+    }
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_tables_match_model(spark, request, folder):
     d = request.getfixturevalue(folder)
