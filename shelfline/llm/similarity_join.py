@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.components import connected_components
+from shelfline.llm.membership import split_by_membership
 from shelfline.llm.words import FACTOR, mix, read_shingles
 from shelfline.session import materialize
 from shelfline.tables import read_table
@@ -159,7 +160,8 @@ def classify_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     tiles = members.groupBy("block").agg(F.greatest(F.ceil(F.count("*") / TILE_SETS), F.ceil(F.sum("size") / TILE_SHINGLES)).cast("int").alias("tiles"))
     members = members.join(tiles, "block").withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles").cast("int"))
     members = materialize(members, "members")
-    texts = docs.join(members, docs["doc_id"] == members["kept_id"]).dropDuplicates(["doc_id", "set_id"])
+    possible, _ = split_by_membership(docs, "doc_id", members.select("kept_id"))
+    texts = possible.join(members, possible["doc_id"] == members["kept_id"]).dropDuplicates(["doc_id", "set_id"])
     texts = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     texts = texts.select("block", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "tile", "set_id", "copies", "text")
     texts = texts.repartition("block", "i", "j").sortWithinPartitions("block", "i", "j")
@@ -179,7 +181,8 @@ def classify_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def keep_one_of_each_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with only the document of least id of each class; columns stay as they are."""
     extra = materialize(classify_similar(docs, threshold).filter("doc_id != class_id").select(F.col("doc_id").alias("extra_id")), "copies")
-    return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
+    possible, others = split_by_membership(docs, "doc_id", extra)
+    return others.union(possible.join(extra, possible["doc_id"] == extra["extra_id"], "left_anti"))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
