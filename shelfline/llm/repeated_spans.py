@@ -1,87 +1,153 @@
 """Removal of passages that repeat across documents.
 
-Every run of two consecutive sentences is hashed (words only, so case and punctuation don't matter)
-and joined over the whole corpus. The first occurrence, by doc_id and place, stays; sentences covered
-by any later one are cut out. Sentences longer than 24 words count as several, so text without
-punctuation is covered too.
+Two kinds of runs of words are hashed (words only, so case and punctuation don't matter) and looked up
+in the whole corpus. The first occurrence, by doc_id and place, stays; later ones are cut out.
+
+* Every run of two consecutive sentences. Sentences longer than 24 words count as several.
+* Runs of RUN words that start anywhere, also inside a sentence. Of any RUN runs that start one word
+  after another, the one with the least hash is taken, so copies of a passage give the same runs
+  wherever their sentences begin and end. Every repeated passage of 2 * RUN - 1 words holds such a run,
+  and at most RUN - 1 words at each of its ends are left.
+
+Only hashes are compared across documents; a document's own places are found again when it is cut.
 
 Defined results: null and empty texts stay as they are, as do rows without a doc_id. Rows with one
-doc_id are one document. A run of fewer than MIN_WORDS words never counts as repeated.
+doc_id are one document and not compared with each other. A run of fewer than MIN_WORDS words never
+counts as repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.words import FACTOR, mix, read_words
+from shelfline.llm.membership import split_by_membership
+from shelfline.llm.words import FACTOR, Words, hash_runs, mix, read_words
 from shelfline.session import materialize
 from shelfline.tables import read_table
 
 LONGEST = 24  # words of a sentence
-MIN_WORDS = 8  # words of a run
+MIN_WORDS = 8  # words of a run of sentences
+RUN = 12  # words of a run that starts anywhere
+ROWS = 1000  # texts read at a time
+
+
+class Runs(NamedTuple):
+    """Runs of words by their first word: row of the text, hash, number of the first word, character
+    range, and how many words behind an equal run of the same text one must start to repeat it."""
+
+    row: np.ndarray
+    span: np.ndarray
+    first: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    apart: np.ndarray
+
+
+def _sentence_runs(words: Words, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of every run of two sentences."""
+    place = np.arange(len(row))
+    opens = np.append(True, words.closes[:-1] | (row[1:] != row[:-1]))
+    within = place - np.maximum.accumulate(np.where(opens, place, 0))
+    first = np.flatnonzero(within % LONGEST == 0)
+    end = np.append(first[1:], len(row))
+    pair = np.flatnonzero((row[first[1:]] == row[first[:-1]]) & (end[1:] - first[:-1] >= MIN_WORDS))
+    return first[pair], end[pair + 1]
+
+
+def _word_runs(words: Words, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the runs of RUN words that have the least hash among their neighbours."""
+    last = np.cumsum(words.counts)[row]
+    first = np.flatnonzero(np.arange(len(row)) + RUN <= last)
+    # the ends of texts hold the greatest value, so no window sees runs of two texts
+    none = np.full(RUN - 1, np.iinfo(np.uint64).max)
+    value = np.full(len(row), none[0])
+    value[first] = hash_runs(words.hashes, first, first + RUN)
+    least = sliding_window_view(np.concatenate([none, value, none]), RUN).min(axis=1)
+    first = first[(value == sliding_window_view(least, RUN).max(axis=1))[first]]
+    return first, first + RUN
+
+
+def find_runs(texts: Sequence[str | None]) -> Runs:
+    """All runs of the texts that are compared."""
+    words = read_words(texts)
+    row = np.repeat(np.arange(len(texts)), words.counts)
+    if not len(row):
+        return Runs(*(np.zeros(0, t) for t in (np.int64, np.uint64, *[np.int64] * 4)))
+    sentences, others = _sentence_runs(words, row), _word_runs(words, row)
+    first, end = (np.concatenate(x) for x in zip(sentences, others))
+    apart = np.repeat([1, RUN], [len(sentences[0]), len(others[0])])
+    order = np.argsort(first, kind="stable")
+    first, end, apart = first[order], end[order], apart[order]
+    of = row[first]
+    length = np.array([len(t or "") for t in texts])[of]
+    stop = np.where(end < np.cumsum(words.counts)[of], np.append(words.starts, 0)[end], length)
+    return Runs(of, hash_runs(words.hashes, first, end), first, words.starts[first], stop, apart)
+
+
+def _in_text(row: np.ndarray, span: np.ndarray) -> np.ndarray:
+    """One value for a run and the text that it stands in."""
+    return mix(row.astype(np.uint64) * FACTOR + span)
 
 
 def _span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and character range of every run of two sentences."""
-    powers = np.multiply.accumulate(np.full(LONGEST, FACTOR))
+    """The hashes of each document's runs."""
     for whole in batches:
-        for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
-            texts = batch.column("text").to_pylist()
-            words = read_words(texts)
-            if not len(words.hashes):
-                continue
-            row = np.repeat(np.arange(len(texts)), words.counts)
-            place = np.arange(len(row))
-            opens = np.append(True, words.closes[:-1] | (row[1:] != row[:-1]))
-            within = place - np.maximum.accumulate(np.where(opens, place, 0))
-            first = np.flatnonzero(within % LONGEST == 0)
-            sentence = np.add.reduceat(words.hashes * powers[within % LONGEST], first)
-            length = np.diff(np.append(first, len(row)))
-            of, start = row[first], words.starts[first]
-            ends = np.array([len(t or "") for t in texts])[of]
-            end = np.where(np.append(of[1:] == of[:-1], False), np.append(start[1:], 0), ends)
-            pair = np.flatnonzero((of[1:] == of[:-1]) & (length[1:] + length[:-1] >= MIN_WORDS))
-            hashes = mix(sentence[pair] * FACTOR + mix(sentence[pair + 1]))
-            ids = batch.column("doc_id").take(pa.array(of[pair]))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), ids, pa.array(start[pair].astype(np.int32)), pa.array(end[pair + 1].astype(np.int32))], ["span", "doc_id", "start", "end"])
+        for batch in (whole.slice(i, ROWS) for i in range(0, whole.num_rows, ROWS)):
+            runs = find_runs(batch.column("text").to_pylist())
+            _, one = np.unique(_in_text(runs.row, runs.span), return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.span[one].view(np.int64)), batch.column("doc_id").take(pa.array(runs.row[one]))], ["span", "doc_id"])
 
 
 def find_repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, end) of every run of sentences that an earlier place holds too."""
+    """(doc_id, spans): the hashes of a document's runs that a document of lower id holds too."""
     rows = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
-    spans = materialize(rows.mapInArrow(_span_rows, "span long, doc_id long, start int, end int"), "spans")
-    place = F.struct("doc_id", "start")
-    repeated = spans.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last").select("span", "first")
-    return spans.join(repeated, "span").filter(place != F.col("first")).select("doc_id", "start", "end").distinct()
+    spans = materialize(rows.mapInArrow(_span_rows, "span long, doc_id long"), "spans")
+    repeated = spans.groupBy("span").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first != last").select("span", "first")
+    return spans.join(repeated, "span").filter("doc_id != first").groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
 
 
-def _cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
-    """The texts without the character ranges, which may overlap."""
+def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    """The texts without the runs listed for them and without those that repeat within a text."""
     out = []
-    for text, own in zip(texts, ranges):
-        kept, at = [], 0
-        for r in sorted(own if own is not None else [], key=lambda r: r["start"]):
-            kept.append(text[at : max(at, r["start"])])
-            at = max(at, r["end"])
-        out.append(text and "".join([*kept, text[at:]]))
+    for at in range(0, len(texts), ROWS):
+        own = texts.iloc[at : at + ROWS].tolist()
+        listed = [np.asarray(s if s is not None else [], np.int64) for s in spans.iloc[at : at + ROWS]]
+        runs = find_runs(own)
+        keys = _in_text(runs.row, runs.span)
+        known = _in_text(np.repeat(np.arange(len(own)), [len(s) for s in listed]), np.concatenate(listed).view(np.uint64))
+        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        gone = np.flatnonzero((runs.first - runs.first[first[which]] >= runs.apart) | np.isin(keys, known))
+        kept: dict[int, list[str]] = {}
+        upto = dict.fromkeys(runs.row[gone].tolist(), 0)
+        for row, start, end in zip(runs.row[gone].tolist(), runs.start[gone].tolist(), runs.end[gone].tolist()):
+            if start > upto[row]:
+                kept.setdefault(row, []).append(own[row][upto[row] : start])
+            upto[row] = max(upto[row], end)
+        for row, end in upto.items():
+            own[row] = "".join([*kept.get(row, []), own[row][end:]])
+        out += own
     return pd.Series(out, dtype=object)
 
 
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` with the repeated sentences cut from ``text``, and ``cut_chars``, how much that was (it
+    """``docs`` with the repeated passages cut from ``text``, and ``cut_chars``, how much that was (it
     replaces a column of that name)."""
-    ranges = find_repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    both = rows.join(ranges, "doc_id", "left")
-    cut = F.pandas_udf(_cut, "string")("text", "ranges")
-    both = both.withColumn("kept", F.when(F.col("ranges").isNull(), F.col("text")).otherwise(cut))
-    columns = [F.col("kept").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "cut_chars"]
+    found = materialize(find_repeated_spans(docs), "repeated").withColumnRenamed("doc_id", "found_id")
+    docs = docs.drop("cut_chars")
+    possible, others = split_by_membership(docs, "doc_id", found)
+    both = possible.join(found, possible["doc_id"] == found["found_id"], "left").drop("found_id")
+    both = both.union(others.withColumn("spans", F.lit(None).cast("array<long>")))
+    cut = F.pandas_udf(_cut, "string")("text", "spans")
+    both = both.withColumn("kept", F.when(F.col("doc_id").isNull(), F.col("text")).otherwise(cut))
+    columns = [F.col("kept").alias("text") if c == "text" else F.col(c) for c in docs.columns]
     return both.select(*columns, F.coalesce(F.length("text") - F.length("kept"), F.lit(0)).alias("cut_chars"))
 
 

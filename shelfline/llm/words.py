@@ -109,6 +109,13 @@ def read_words(texts: Sequence[str | None], characters: np.ndarray | None = None
     return Words(*(np.concatenate(x) for x in zip(*found)), counts)
 
 
+def hash_runs(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of runs of words, each from its first word to the one before ``end``."""
+    up, down = _powers(1 << len(hashes).bit_length())
+    total = np.append(np.uint64(0), np.add.accumulate(hashes * up[: len(hashes)]))
+    return mix((total[end] - total[first]) * down[first] + (end - first).astype(np.uint64))
+
+
 def read_shingles(texts: Sequence[str | None], size: int = 5, whole_short: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words in order, and their number per text.
 

@@ -124,6 +124,20 @@ def test_repeated_passages_are_cut_after_the_first(spark):
     assert repeated_spans.remove_repeated_spans(table(spark, [])).count() == 0
 
 
+def test_repeated_passages_are_cut_wherever_sentences_begin(spark):
+    rng = random.Random(14)
+    passage = [rng.choice(WORDS) for _ in range(60)]
+    ends = [" ".join(w + "." * (i % n == n - 1) for i, w in enumerate(passage)) for n in (61, 17, 23)]  # the same words in other sentences
+    texts = [" ".join(rng.choice(WORDS) for _ in range(n)) + " " + end + " " + prose(rng, 30) for n, end in zip((5, 16, 33), ends)]
+    texts += ["0 " * 40, "own " + " ".join(passage[:5]) + " words"]
+    rows = {r.doc_id: r for r in repeated_spans.remove_repeated_spans(table(spark, texts)).collect()}
+    assert rows[0].text == texts[0] and rows[4].text == texts[4]
+    for i in (1, 2):
+        assert len(texts[i].split()) - len(rows[i].text.split()) >= 60 - 2 * (repeated_spans.RUN - 1)
+        assert rows[i].text.split()[:5] == texts[i].split()[:5] and rows[i].text.split()[-19:] == texts[i].split()[-19:]
+    assert rows[3].text == "0 " * repeated_spans.RUN  # the first run stays whole
+
+
 def test_classes_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(similarity_join, "TILE_SETS", 7)  # so that the large group spans several tiles
     rng = random.Random(5)
