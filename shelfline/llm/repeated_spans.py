@@ -3,7 +3,8 @@
 Two kinds of runs of words are hashed (words only, so case and punctuation don't matter) and looked up
 in the whole corpus. The first occurrence, by doc_id and place, stays; later ones are cut out.
 
-* Every run of two consecutive sentences. Sentences longer than 24 words count as several.
+* Every run of two consecutive sentences, or of as many more as it takes to hold MIN_WORDS words, so lists
+  and verse are covered too. Sentences longer than 24 words count as several.
 * Runs of RUN words that start anywhere, also inside a sentence. Of any RUN runs that start one word
   after another, the one with the least hash is taken, so copies of a passage give the same runs
   wherever their sentences begin and end. Every repeated passage of 2 * RUN - 1 words holds such a run,
@@ -51,19 +52,23 @@ class Runs(NamedTuple):
     apart: np.ndarray
 
 
-def _sentence_runs(words: Words, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and end of every run of two sentences."""
+def _sentence_runs(words: Words, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and least distance of every run of two sentences, or more if those are short."""
     place = np.arange(len(row))
     opens = np.append(True, words.closes[:-1] | (row[1:] != row[:-1]))
     within = place - np.maximum.accumulate(np.where(opens, place, 0))
     first = np.flatnonzero(within % LONGEST == 0)
     end = np.append(first[1:], len(row))
-    pair = np.flatnonzero((row[first[1:]] == row[first[:-1]]) & (end[1:] - first[:-1] >= MIN_WORDS))
-    return first[pair], end[pair + 1]
+    second = np.arange(1, len(first) + 1)
+    last = np.maximum(second, np.searchsorted(end, first + MIN_WORDS))
+    whole = np.flatnonzero(last < len(end))
+    whole = whole[row[first[last[whole]]] == row[first[whole]]]
+    first, end = first[whole], end[last[whole]]
+    return first, end, np.where(last[whole] == second[whole], 1, end - first)
 
 
-def _word_runs(words: Words, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and end of the runs of RUN words that have the least hash among their neighbours."""
+def _word_runs(words: Words, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and least distance of the runs of RUN words that have the least hash among their neighbours."""
     last = np.cumsum(words.counts)[row]
     first = np.flatnonzero(np.arange(len(row)) + RUN <= last)
     # the ends of texts hold the greatest value, so no window sees runs of two texts
@@ -72,7 +77,7 @@ def _word_runs(words: Words, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     value[first] = hash_runs(words.hashes, first, first + RUN)
     least = sliding_window_view(np.concatenate([none, value, none]), RUN).min(axis=1)
     first = first[(value == sliding_window_view(least, RUN).max(axis=1))[first]]
-    return first, first + RUN
+    return first, first + RUN, np.full(len(first), RUN)
 
 
 def find_runs(texts: Sequence[str | None]) -> Runs:
@@ -81,9 +86,7 @@ def find_runs(texts: Sequence[str | None]) -> Runs:
     row = np.repeat(np.arange(len(texts)), words.counts)
     if not len(row):
         return Runs(*(np.zeros(0, t) for t in (np.int64, np.uint64, *[np.int64] * 4)))
-    sentences, others = _sentence_runs(words, row), _word_runs(words, row)
-    first, end = (np.concatenate(x) for x in zip(sentences, others))
-    apart = np.repeat([1, RUN], [len(sentences[0]), len(others[0])])
+    first, end, apart = (np.concatenate(x) for x in zip(_sentence_runs(words, row), _word_runs(words, row)))
     order = np.argsort(first, kind="stable")
     first, end, apart = first[order], end[order], apart[order]
     of = row[first]

@@ -138,6 +138,14 @@ def test_repeated_passages_are_cut_wherever_sentences_begin(spark):
     assert rows[3].text == "0 " * repeated_spans.RUN  # the first run stays whole
 
 
+def test_repeated_short_lines_are_cut(spark):
+    rng = random.Random(24)
+    lines = "".join(f"{w}\n" for w in rng.sample(WORDS, 10))
+    texts = [prose(rng, 30) + ".\n" + lines + prose(rng, 30) for _ in range(3)] + ["one\ntwo\nthree\n"] * 2
+    rows = {r.doc_id: r.text for r in repeated_spans.remove_repeated_spans(table(spark, texts)).collect()}
+    assert [rows[i] for i in range(5)] == [texts[0], *(t.replace(lines, "") for t in texts[1:3]), *texts[3:]]
+
+
 def test_classes_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(similarity_join, "TILE_SETS", 7)  # so that the large group spans several tiles
     rng = random.Random(5)
