@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.llm.decontamination import remove_leaking_documents
 from shelfline.llm.mixing import mix_documents
 from shelfline.llm.similarity_join import keep_one_of_each_class
-from shelfline.llm.token_shards import order_for_training
+from shelfline.llm.token_shards import write_for_training
 from shelfline.llm.toxicity import remove_toxic_documents
-from shelfline.session import materialize
+from shelfline.session import materialize, new_work_dir
 from shelfline.tables import read_table
 
 
@@ -34,8 +34,8 @@ def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def token_output(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encodes the documents into sequences in training order."""
-    return order_for_training(docs)
+    """Encodes the documents into sequences in training order and writes them as shard files."""
+    return write_for_training(docs, new_work_dir(spark, "shards"))
 
 
 STAGES = [

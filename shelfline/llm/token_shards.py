@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.tokenizer import END_OF_TEXT, load_encoding, share_vocabulary
 from shelfline.llm.words import mix
-from shelfline.session import materialize
+from shelfline.session import materialize, new_work_dir
 from shelfline.tables import read_table
 
 LENGTH = 512  # tokens of a sequence
@@ -100,7 +100,7 @@ def _pack(shard: int) -> callable:
 def order_for_training(docs: DataFrame, key: int = 2024, vocabulary: str | None = None, length: int = LENGTH, shard: int = SHARD) -> DataFrame:
     """Rows of ROW consecutive slots, in order within each shard: shard, first_slot, the doc_ids and parts
     of the sequences, and their ids as ``payload`` with a stride of 2 * ``length`` bytes."""
-    encoded = materialize(encode_sequences(docs, vocabulary, length), "sequences")
+    encoded = materialize(encode_sequences(docs, vocabulary, length), "sequences", compression="zstd")
     placed = encoded.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
     files = placed.groupBy("file").count()
     before = F.sum("count").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
@@ -117,23 +117,27 @@ def order_for_training(docs: DataFrame, key: int = 2024, vocabulary: str | None
     return rows.mapInArrow(_pack(shard), "shard long, first_slot long, doc_ids array<long>, parts array<int>, payload binary")
 
 
-def write_shard_files(rows: DataFrame, folder: str) -> DataFrame:
-    """Writes ``rows`` of order_for_training as one binary file per shard under ``folder``, a new folder
-    that all executors reach, and returns (shard, path, n_bytes). A repeated task replaces its own file."""
+def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
+    return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+
+
+def _write_rows(rows: DataFrame, folder: str) -> DataFrame:
+    """Writes the payloads to one file per shard; returns the other columns with each payload's file and range."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+        store, base = _open_store(folder)
         store.create_dir(base)
-        shard, out, size, done = None, None, 0, []
+        shard, out, size, path = None, None, 0, None
 
         def close() -> None:
             if out is not None:
                 out.close()
                 store.move(f"{path}.part-{attempt}", path)
-                done.append({"shard": shard, "path": path, "n_bytes": size})
 
         attempt = np.random.default_rng().integers(1 << 62)
         for batch in batches:
+            paths, offsets, sizes = [], [], []
             for number, payload in zip(batch.column("shard").to_pylist(), batch.column("payload").to_pylist()):
                 if number != shard:
                     close()
@@ -141,17 +145,48 @@ def write_shard_files(rows: DataFrame, folder: str) -> DataFrame:
                     path = f"{base}/shard-{shard:08d}.bin"
                     out = store.open_output_stream(f"{path}.part-{attempt}")
                 out.write(payload)
+                paths.append(path)
+                offsets.append(size)
+                sizes.append(len(payload))
                 size += len(payload)
+            kept = [batch.column(c) for c in ("shard", "first_slot", "doc_ids", "parts")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(paths, pa.string()), pa.array(offsets, pa.int64()), pa.array(sizes, pa.int64())], ["shard", "first_slot", "doc_ids", "parts", "path", "offset", "n_bytes"])
         close()
-        yield pa.RecordBatch.from_pylist(done, pa.schema([("shard", pa.int64()), ("path", pa.string()), ("n_bytes", pa.int64())]))
 
-    ordered = rows.select("shard", "first_slot", "payload").repartition("shard").sortWithinPartitions("shard", "first_slot")
-    return materialize(ordered.mapInArrow(write, "shard long, path string, n_bytes long"), "shard-files")
+    return materialize(rows.mapInArrow(write, "shard long, first_slot long, doc_ids array<long>, parts array<int>, path string, offset long, n_bytes long"), "shard-rows")
+
+
+def write_shard_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Writes ``rows`` of order_for_training as one binary file per shard under ``folder``, a new folder
+    that all executors reach, and returns (shard, path, n_bytes). A repeated task replaces its own file."""
+    ordered = rows.repartition("shard").sortWithinPartitions("shard", "first_slot")
+    return _write_rows(ordered, folder).groupBy("shard", "path").agg(F.sum("n_bytes").alias("n_bytes"))
+
+
+def write_for_training(docs: DataFrame, folder: str, **options: object) -> DataFrame:
+    """Writes the shard files of ``docs`` under ``folder``, a new folder that all executors reach, and returns
+    the rows of order_for_training, which takes the ``options``, with the ``path`` of their shard. Payloads
+    are read back from the files. A task holds one shard in order, so the rows aren't shuffled again."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = _open_store(folder)
+        for whole in batches:
+            for batch in (whole.slice(i, 32) for i in range(0, whole.num_rows, 32)):
+                payloads = []
+                for path, offset, size in zip(*(batch.column(c).to_pylist() for c in ("path", "offset", "n_bytes"))):
+                    with store.open_input_file(path) as f:
+                        f.seek(offset)
+                        payloads.append(f.read(size))
+                columns = [batch.column(c) for c in ("shard", "first_slot", "doc_ids", "parts")]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(payloads, pa.binary()), batch.column("path")], ["shard", "first_slot", "doc_ids", "parts", "payload", "path"])
+
+    written = _write_rows(order_for_training(docs, **options), folder)
+    return written.mapInArrow(read, "shard long, first_slot long, doc_ids array<long>, parts array<int>, payload binary, path string")
 
 
 def read_slots(folder: str, first: int, count: int, length: int = LENGTH, shard: int = SHARD) -> np.ndarray:
     """The token ids of ``count`` slots from ``first`` on, read by position from the shard files."""
-    store, base = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+    store, base = _open_store(folder)
     stride, parts = length * TOKEN.itemsize, []
     while count > 0:
         take = min(count, shard - first % shard)
@@ -163,5 +198,5 @@ def read_slots(folder: str, first: int, count: int, length: int = LENGTH, shard:
 
 
 def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as token sequences in training order."""
-    return order_for_training(read_table(spark, data_dir, "documents"))
+    """All documents as token sequences in training order, written as shard files."""
+    return write_for_training(read_table(spark, data_dir, "documents"), new_work_dir(spark, "shards"))

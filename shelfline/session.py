@@ -59,12 +59,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, label: str):
-    """Write ``df`` as a table under the checkpoint root and return it read back.
+def materialize(df, label: str, **options: str):
+    """Write ``df`` as a table under the checkpoint root, with the writer's ``options``, and return it read back.
 
     Cuts the lineage at a stage boundary: later steps plan against a short plan, and a lost
     executor does not force recomputation of everything before this point."""
     spark = df.sparkSession
     path = new_work_dir(spark, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.parquet(path)

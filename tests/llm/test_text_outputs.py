@@ -141,3 +141,16 @@ def test_shards_hold_every_text(spark, tmp_path):
         own = np.concatenate([ids[i] for _, i in sorted((p, i) for i, (d, p) in enumerate(index) if d == doc)]).tolist()
         assert encoding.decode(own[: own.index(token_shards.END_OF_TEXT)]) == (text or "")
     assert token_shards.order_for_training(docs.limit(0)).count() == 0
+
+
+def test_training_order_is_written_as_shard_files(spark, tmp_path):
+    texts = ["some words " * n for n in range(40)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = token_shards.training_order(spark, str(tmp_path)).orderBy("first_slot").collect()
+    folder = rows[0].path.rpartition("/")[0]
+    ids = token_shards.read_slots(folder, 0, sum(len(r.doc_ids) for r in rows))
+    assert ids.tobytes() == b"".join(r.payload for r in rows) and sorted(d for r in rows for d in r.doc_ids) == list(range(40))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = token_shards.write_for_training(docs, str(tmp_path / "shards"), length=8, shard=16).orderBy("first_slot").collect()
+    ids = token_shards.read_slots(str(tmp_path / "shards"), 0, sum(len(r.doc_ids) for r in rows), 8, 16)
+    assert len({r.path for r in rows}) > 2 and ids.tobytes() == b"".join(r.payload for r in rows)
