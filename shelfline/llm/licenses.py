@@ -23,7 +23,31 @@ from shelfline.tables import read_table
 #: Phrases whose every place counts, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Label and template of common license statements.
+#: Whole texts of short licenses. Names, numbers of clauses and words in quotation marks may differ.
+MIT_TEXT = """permission is hereby granted free of charge to any person obtaining a copy of this software and associated
+documentation files {2} to deal in the software without restriction including without limitation the rights to use copy
+modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software
+is furnished to do so subject to the following conditions the above copyright notice and this permission notice
+[including the next paragraph] shall be included in all copies or substantial portions of the software the software is
+provided {2} without warranty of any kind express or implied including but not limited to the warranties of
+merchantability fitness for a particular purpose and {2} in no event shall the authors or copyright holders be liable for
+any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in
+connection with the software or the use or other dealings in the software"""
+BSD_CONDITIONS = """redistribution and use in source and binary forms with or without modification are permitted provided
+that the following conditions are met {1} redistributions of source code must retain the above copyright notice this list
+of conditions and the following disclaimer {1} redistributions in binary form must reproduce the above copyright notice
+this list of conditions and the following disclaimer in the documentation and or other materials provided with the
+distribution """
+BSD_NAMES = """{1} neither the name of {12} nor the names of [its] contributors may be used to endorse or promote products
+derived from this software without specific prior written permission """
+BSD_DISCLAIMER = """this software is provided by {14} and any express or implied warranties including but not limited to
+the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be
+liable for any direct indirect incidental special exemplary or consequential damages including but not limited to
+procurement of substitute goods or services loss of use data or profits or business interruption however caused and on any
+theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any way out
+of the use of this software even if advised of the possibility of such damage"""
+
+#: Label and template of common license statements, and of whole licenses.
 TEMPLATES = [
     ("apache-2.0", "licensed under the apache license [version] 2 0"),
     ("mit", "released under [the terms of] the mit license"),
@@ -35,6 +59,9 @@ TEMPLATES = [
     ("cc-by-nc", "licensed under [a] cc by nc [{2}]"),
     ("cc-by-notice", "licensed under [a] creative commons attribution [{4}] license"),
     ("copyright-notice", "copyright [c] {12} all rights reserved"),
+    ("mit-text", MIT_TEXT),
+    ("bsd-2-clause-text", BSD_CONDITIONS + BSD_DISCLAIMER),
+    ("bsd-3-clause-text", BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER),
 ]
 
 SCHEMA = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
@@ -95,7 +122,7 @@ class Template:
             return states
 
         now = close({0})
-        for word in words.tolist():
+        for word in map(int, words):
             if last in now:
                 return True
             now = close({t for s in now for t in (self.moves[s].get(word), s + 1 if s in self.wild else None) if t is not None})
@@ -134,7 +161,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for template, label in templates:
                 at = places[template.first]
                 for a, r in zip(at, np.searchsorted(ends, at, "right")):
-                    if label not in more[r] and template.accepts(words.hashes[a : min(ends[r], a + 64)]):
+                    if label not in more[r] and template.accepts(words.hashes[a : ends[r]]):
                         more[r].add(label)
             columns = [
                 batch.column("doc_id"),
