@@ -149,8 +149,9 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     partition. Grouping on those columns keeps the lowest offset of each group, so both
     repeated rows and redeliveries collapse in one aggregation with map-side combining.
     """
-    group = [c for c in ENVELOPE_COLUMNS if c != "offset"]
-    return messages.groupBy(*group).agg(F.min("offset").alias("offset")).select(*ENVELOPE_COLUMNS)
+    group = [c for c in ENVELOPE_COLUMNS if c not in ("offset", "timestampType")]
+    first = F.min(F.struct("offset", "timestampType")).alias("_first")
+    return messages.groupBy(*group).agg(first).select("*", "_first.*").select(*ENVELOPE_COLUMNS)
 
 
 def redelivery_report(messages: DataFrame) -> DataFrame:

@@ -73,11 +73,6 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return validated(requests).select("seq", "op", "name", "accepted", "reject_reason", "price", "tax")
 
 
-def rejected_requests(requests: DataFrame) -> DataFrame:
-    """The rejected requests with their reason, kept as a separate output."""
-    return validate_requests(requests).where(~F.col("accepted"))
-
-
 def request_totals(requests: DataFrame) -> DataFrame:
     """Stored total of each body request: price plus tax as 64-bit floats, then FLOAT."""
     v = validated(requests).where(F.col("op").isin(*BODY_OPS))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import catalog as cat
 from ..operators import quality as q
 from ..operators.replay import Replay, replay
-from ..operators.requests import one_per_seq
+from ..operators.requests import one_per_seq, validate_requests
 from ..schema import ITEM_COLUMNS
 from ..session import materialize
 from ..sinks.topic import write_topic
@@ -53,6 +53,15 @@ def apply_request_log(
     return snap, spark.read.parquet(f"{out_dir}/outcomes")
 
 
+def split_requests(spark: SparkSession, requests: DataFrame, out_dir: str) -> DataFrame:
+    """Validate requests; the accepted ones and the rejected ones, with their reason, are written to
+    ``accepted`` and ``rejected``. Returns both read back."""
+    checked = validate_requests(requests)
+    for folder, wanted in (("accepted", F.col("accepted")), ("rejected", ~F.col("accepted"))):
+        checked.where(wanted).write.mode("overwrite").parquet(f"{out_dir}/{folder}")
+    return spark.read.schema(checked.schema).parquet(f"{out_dir}/accepted", f"{out_dir}/rejected")
+
+
 def delete_and_store(spark: SparkSession, catalog: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
     """Apply delete requests, write the surviving catalog with the unchanged high-water mark
     (deleted ids are never reused), and return the outcome of every delete request."""
@@ -76,7 +85,8 @@ def ingest_upserts(
 
     Writes the next catalog snapshot and the rejected requests, publishes one JSON message per
     accepted upsert keyed by its item id, and returns the published items. Ids come from the
-    snapshot's high-water mark and the order of seq alone, so a retried batch assigns the same ids.
+    snapshot's high-water mark and the order of seq alone, so a retried batch assigns the same ids. The
+    messages are published under the range of seq that they come from, so a retry repeats none.
     """
     upserts = one_per_seq(requests).where(F.col("op") == "upsert")
     result = replay(catalog, upserts, high_water)
@@ -91,7 +101,9 @@ def ingest_upserts(
     )
     items.write.mode("overwrite").parquet(f"{out_dir}/published_items")
     published = spark.read.parquet(f"{out_dir}/published_items")
-    write_topic(cat.catalog_messages(published.repartition("item_id").sortWithinPartitions("item_id", "seq")), topic, path=topic_path or f"{out_dir}/topic", bootstrap_servers=bootstrap_servers)
+    first, last = upserts.agg(F.min("seq"), F.max("seq")).first()
+    messages = cat.catalog_messages(published.repartition("item_id").sortWithinPartitions("item_id", "seq"))
+    write_topic(messages, topic, f"{first}-{last}", topic_path or f"{out_dir}/topic", bootstrap_servers)
     return published
 
 

@@ -22,8 +22,12 @@ from .operators import serving as sv
 from .plans import catalog_jobs as jobs_catalog
 from .plans import daily, daily_replay
 from .plans import topic_to_serving as tts
+from .schema import ITEM_COLUMNS, SERVING_WRITES, TOPIC
 from .session import new_work_dir
+from .sinks.folded_log import FoldedLog
+from .sinks.tables import ensure_catalog_table
 from .sinks.topic import read_published, write_topic
+from .sources.topic import read_topic
 from .streaming import jobs
 from .tables import read_table, read_table_stream, table_path
 
@@ -134,8 +138,8 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted and rejected requests with parsed numbers and the first reason."""
-    return rq.validate_requests(_requests(spark, data_dir))
+    """Accepted and rejected requests with parsed numbers and the first reason, each written to an output of its own."""
+    return jobs_catalog.split_requests(spark, _requests(spark, data_dir), new_work_dir(spark, "validated-requests"))
 
 
 def price_with_tax(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,6 +297,32 @@ def serving_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.write_history(read_table(spark, data_dir, "serving_writes"))
 
 
+def compact_serving_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table's write log with all but the last week folded into one write per item."""
+    writes = read_table(spark, data_dir, "serving_writes")
+    log = FoldedLog(spark, new_work_dir(spark, "serving-log"), SERVING_WRITES, sv.compact_writes)
+    log.write(writes, 0)
+    log.fold()
+    return log.rows()
+
+
+def set_up_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog and serving table created, filled, and set up again: what each run created and the rows stored after it."""
+    work = new_work_dir(spark, "stores")
+    namespace = "items_" + work.rsplit("-", 1)[1]
+    contents = {"catalog": _catalog(spark, data_dir), "serving": read_serving_table(spark, data_dir)}
+    out = []
+    for run in (1, 2):
+        for store, rows in contents.items():
+            created = ensure_catalog_table(spark, namespace, store, location=work)
+            table = spark.table(f"{namespace}.{store}")
+            types = [f"{name} {kind.upper()}" for name, kind in table.dtypes]
+            out.append((run, store, created, types, table.count()))
+            if run == 1:
+                rows.select(*ITEM_COLUMNS).write.insertInto(f"{namespace}.{store}")
+    return spark.createDataFrame(out, "run INT, store STRING, created BOOLEAN, column_types ARRAY<STRING>, row_count BIGINT")
+
+
 def serving_catalog_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item classified as same, stale, missing, not_served or not_in_catalog."""
     return sv.reconcile(read_serving_table(spark, data_dir), _catalog(spark, data_dir))
@@ -359,7 +389,7 @@ def topic_to_serving_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_topic_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message once, in its envelope, read as a stream from the earliest offset."""
     work = new_work_dir(spark, "topic-envelope")
-    stream = read_table_stream(spark, data_dir, "item_messages")
+    stream = read_topic(spark, TOPIC, path=table_path(data_dir, "item_messages"))
     jobs.envelope_stream(stream, f"{work}/messages", f"{work}/checkpoint")
     return jobs.read_envelopes(spark, f"{work}/messages")
 
@@ -378,13 +408,6 @@ def number_line_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_running_sum(spark, f"{work}/sum")
 
 
-def item_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item lines parsed as a stream, bad lines quarantined with their reason."""
-    work = new_work_dir(spark, "item-lines")
-    jobs.item_line_stream(read_table_stream(spark, data_dir, "item_lines"), f"{work}/out", f"{work}/checkpoint")
-    return jobs.read_item_line_stream(spark, f"{work}/out")
-
-
 def stream_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded items passed through a stream that records per-batch counts."""
     work = new_work_dir(spark, "tap")
@@ -404,8 +427,8 @@ def row_writer_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_catalog_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog row published to the item topic; the messages read back."""
     work = new_work_dir(spark, "publish")
-    write_topic(cat.catalog_messages(_catalog(spark, data_dir)), "catalog-items", path=f"{work}/topic")
-    return read_published(spark, "catalog-items", f"{work}/topic")
+    write_topic(cat.catalog_messages(_catalog(spark, data_dir)), TOPIC, "catalog", f"{work}/topic")
+    return read_published(spark, TOPIC, f"{work}/topic")
 
 
 def apply_request_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ ITEM_SCHEMA = T.StructType(
 # The envelope a topic reader delivers for every message.
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
+TOPIC = "catalog-items"  # the item topic
+
 ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -54,9 +56,9 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 
-SERVING_WRITE_SCHEMA = T.StructType(
-    list(ITEM_SCHEMA.fields)
-    + [T.StructField("batch_id", T.LongType()), T.StructField("batch_time", T.TimestampType())]
+SERVING_WRITES = (
+    "item_id BIGINT, item_name STRING, description STRING, price FLOAT, tax FLOAT, tax_with_price FLOAT, "
+    "batch_id BIGINT, batch_time TIMESTAMP"
 )
 
 # Limits of the catalog table's columns.

@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from ..operators.catalog import with_scalar
 
 
-def write_topic(messages: DataFrame, topic: str, path: str | None = None, bootstrap_servers: str | None = None) -> None:
-    """Write ``key``/``value`` messages to ``topic``: through Kafka when servers are given,
-    otherwise appended as Parquet rows of the named topic under ``path`` (partitioned by topic)."""
+def write_topic(messages: DataFrame, topic: str, batch: str, path: str, bootstrap_servers: str | None = None) -> None:
+    """Publish ``key``/``value`` messages to ``topic`` once, however often the same ``batch`` is published.
+
+    Without servers the topic is a folder of Parquet rows below ``path``, and a batch replaces its own. With
+    Kafka, ``path`` keeps a record of the published batches, and a recorded one is not sent again; only a
+    batch whose sending broke off is sent again as a whole."""
     out = messages.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+    folder = f"{path}/topic={topic}/batch={batch}"
     if bootstrap_servers:
+        spark = messages.sparkSession
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        if done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+            return
         out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
-        return
-    if path is None:
-        raise ValueError("either a path or bootstrap servers is required")
-    out.withColumn("topic", F.lit(topic)).write.mode("append").partitionBy("topic").parquet(path)
+        out = out.limit(0)
+    out.write.mode("overwrite").parquet(folder)
 
 
 def continue_topic(existing: DataFrame, messages: DataFrame, path: str) -> None:
@@ -45,4 +51,4 @@ def continue_topic(existing: DataFrame, messages: DataFrame, path: str) -> None:
 
 def read_published(spark, topic: str, path: str) -> DataFrame:
     """Messages written to ``topic`` under ``path`` by ``write_topic``."""
-    return spark.read.parquet(path).where(F.col("topic") == topic).select("key", "value")
+    return spark.read.parquet(f"{path}/topic={topic}").select("key", "value")
