@@ -1,99 +1,58 @@
 """Ids of the rows that a request log creates, when the log also deletes such rows.
 
-A new id depends on how many rows were created before it, and whether an upsert creates a row can
-depend on the delete of an id issued shortly before. That order cannot be resolved name by name, so
-the log is first reduced to the requests that can matter: the deletes of ids that the log may have
-issued, and per name the first upsert or list insert between two such deletes. The reduced log is
-numbered, cut into windows of bounded size and applied window by window, each with the state of only
-the names and ids it mentions. The whole log is read a fixed number of times, however many rows are
-deleted and created again.
+A new id depends on how many rows were created before it, and whether an upsert creates a row can depend on the
+delete of an id issued shortly before. The log is first reduced to the requests that can matter: the deletes of
+ids that it may have issued, and per name the first upsert or list insert between two such deletes. Then all
+names are resolved at once, again and again: the deletes found so far say where rows are created, the order of
+these gives the ids, and the ids say which deletes hit. What happens at one request depends on earlier ones
+only, so every round settles a longer part of the log, and the first round that changes nothing is the answer.
+A round settles all chains of create, delete and create again by one step; logs need a few rounds, not one a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize, new_work_dir
+from ..session import materialize
 from .running import dense_ids, running
 
-NONE = 2**63 - 1  # stands for a missing id or seq, so the columns stay integers in pandas
-WINDOW = 500_000
+
+def first_after(events: DataFrame, restarts: DataFrame, width: int) -> DataFrame:
+    """For each restart point (name, at), the smallest event seq of the same name above it."""
+    ev = events.select("name", (-F.col("seq")).alias("_o"), F.col("seq").alias("_v"), F.lit(0).alias("_probe"))
+    rs = restarts.select("name", (-F.col("at")).alias("_o"), F.lit(None).cast("bigint").alias("_v"), F.lit(1).alias("_probe"))
+    scanned = running(ev.unionByName(rs), ["name"], "_o", "_v", "_next", how="last", width=width, tiebreak=["_probe"])
+    return scanned.where((F.col("_probe") == 1) & F.col("_next").isNotNull()).select("name", F.col("_next").alias("c")).distinct()
 
 
 def _relevant(creators: DataFrame, deletes: DataFrame, absent_from: DataFrame, high_water: int, width: int) -> DataFrame:
     """(seq, name, item_id): the creating requests and deletes that decide which rows are created."""
     possible = creators.join(absent_from, "name").where(F.col("seq") > F.col("at")).select("seq", "name")
-    events = possible.select("seq", "name", F.lit(NONE).alias("item_id")).unionByName(
+    events = possible.select("seq", "name", F.lit(None).cast("long").alias("item_id")).unionByName(
         deletes.where(F.col("item_id") > high_water).select("seq", F.lit(None).cast("string").alias("name"), "item_id")
     )
     is_delete = F.col("name").isNull()
     events = running(events.withColumn("_delete", F.when(is_delete, F.col("seq"))), [], "seq", "_delete", "_gap", how="last", width=width)
     first = events.where(~is_delete).groupBy("name", "_gap").agg(F.min("seq").alias("seq"))
-    return first.select("seq", "name", F.lit(NONE).alias("item_id")).unionByName(events.where(is_delete).select("seq", "name", "item_id"))
-
-
-def _apply(last_id: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Applies one window in order; returns the rows it created and the older rows it deleted."""
-
-    def run(window: pd.DataFrame) -> pd.DataFrame:
-        known = window[window["live_id"] != NONE]
-        rows = {i: [name, c, i, NONE] for name, c, i in zip(known["live_name"], known["live_c"], known["live_id"])}
-        live = {row[0]: i for i, row in rows.items()}
-        changed, issued = {}, last_id
-        events = window.sort_values("seq")
-        for seq, name, item_id in zip(events["seq"], events["name"], events["item_id"]):
-            if item_id == NONE:
-                if name not in live:
-                    issued += 1
-                    live[name] = issued
-                    rows[issued] = changed[issued] = [name, seq, issued, NONE]
-            elif item_id in rows:
-                row = rows.pop(item_id)
-                row[3] = seq
-                changed[item_id] = row
-                del live[row[0]]
-        return pd.DataFrame(list(changed.values()), columns=["name", "c", "new_id", "e"])
-
-    return run
-
-
-def _current(parts: list[DataFrame]) -> DataFrame:
-    """One row per created id from the windows' results: its creation and, if any, its delete."""
-    return reduce(DataFrame.unionByName, parts).groupBy("name", "c", "new_id").agg(F.min("e").alias("e"))
+    return first.select("seq", "name", F.lit(None).cast("long").alias("item_id")).unionByName(events.where(is_delete).select("seq", "name", "item_id"))
 
 
-def created_and_deleted(
-    creators: DataFrame, deletes: DataFrame, absent_from: DataFrame, high_water: int, width: int, window: int = WINDOW
-) -> DataFrame:
+def created_and_deleted(creators: DataFrame, deletes: DataFrame, absent_from: DataFrame, high_water: int, width: int) -> DataFrame:
     """(name, c, new_id, e) of every row the log creates: its creating seq, id, and deleting seq or null.
 
     ``creators`` (name, seq) and ``deletes`` (seq, item_id) are accepted requests; ``absent_from``
     (name, at) tells from which seq on a name has no row of the starting catalog."""
-    spark = creators.sparkSession
-    events = _relevant(creators, deletes, absent_from, high_water, width)
-    events = dense_ids(events, "seq", "_n", width=width).withColumn("window", F.floor((F.col("_n") - 1) / window))
-    path = new_work_dir(spark, "replay-events")
-    events.select("seq", "name", "item_id", "window").repartition("window").write.partitionBy("window").parquet(path)
-    events = spark.read.parquet(path)
-    last_window = events.agg(F.max("window")).first()[0]
-    schema = "name string, c long, new_id long, e long"
-    parts = [spark.createDataFrame([], schema)]
-    last_id = high_water
-    for number in range(-1 if last_window is None else last_window + 1):
-        part = events.where(F.col("window") == number)
-        alive = _current(parts).where(F.col("e") == NONE).select(F.col("name").alias("live_name"), F.col("c").alias("live_c"), F.col("new_id").alias("live_id"))
-        named = alive.join(part.select(F.col("name").alias("live_name")), "live_name", "left_semi")
-        deleted = alive.join(part.select(F.col("item_id").alias("live_id")), "live_id", "left_semi")
-        state = named.unionByName(deleted).distinct()
-        rows = part.select("seq", "name", "item_id").withColumns({"live_name": F.lit(None).cast("string"), "live_c": F.lit(NONE), "live_id": F.lit(NONE)})
-        known = state.select(F.lit(-NONE).alias("seq"), F.lit(None).cast("string").alias("name"), F.lit(-NONE).alias("item_id"), "live_name", "live_c", "live_id")
-        applied = rows.unionByName(known).withColumn("window", F.lit(number)).groupBy("window").applyInPandas(_apply(last_id), schema)
-        parts.append(materialize(applied, "replay-window"))
-        last_id = parts[-1].agg(F.max("new_id")).first()[0] or last_id
-        last_id = max(last_id, high_water)
-    return _current(parts).withColumn("e", F.nullif("e", F.lit(NONE)))
+    events = materialize(_relevant(creators, deletes, absent_from, high_water, width), "replay-events")
+    creators, deletes = events.where("name is not null").select("name", "seq"), events.where("name is null").select("seq", "item_id")
+    absent_from = materialize(absent_from, "replay-absent")
+    hits = absent_from.limit(0)
+    while True:
+        created = dense_ids(first_after(creators, absent_from.unionByName(hits), width), "c", "new_id", base=high_water, width=width)
+        created = materialize(created, "replay-ids")
+        ends = created.join(deletes, (created["new_id"] == deletes["item_id"]) & (deletes["seq"] > created["c"])).groupBy("c").agg(F.min("seq").alias("e"))
+        lives = materialize(created.join(ends, "c", "left").select("name", "c", "new_id", "e"), "replay-lives")
+        found = lives.where("e is not null").select("name", F.col("e").alias("at"))
+        if found.exceptAll(hits).isEmpty() and hits.exceptAll(found).isEmpty():
+            return lives
+        hits = found

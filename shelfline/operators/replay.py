@@ -16,7 +16,7 @@ on the *times at which the name's state changes*:
 Every step is a join or an aggregation keyed by name or id, or a bucketed ordered scan
 (``running``), so hot names are split across tasks. A log whose deletes never name an id
 created during the replay is exact after one such pass. Otherwise ids and deletes depend on
-each other, and ``creations`` resolves them on a reduced log in windows of bounded size.
+each other, and ``creations`` resolves them on a reduced log in a few rounds over all names.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..schema import ITEM_COLUMNS
 from ..session import materialize
 from .catalog import VALUE_COLUMNS, high_water_mark, request_values, with_scalar
-from .creations import WINDOW, created_and_deleted
+from .creations import created_and_deleted, first_after
 from .requests import validated
 from .running import DEFAULT_WIDTH, dense_ids, running
 
@@ -58,15 +58,7 @@ def _state(live_id) -> F.Column:
     return F.struct(live_id.cast("bigint").alias("live_id"))
 
 
-def _first_after(events: DataFrame, restarts: DataFrame, width: int) -> DataFrame:
-    """For each restart point (name, at), the smallest event seq of the same name above it."""
-    ev = events.select("name", (-F.col("seq")).alias("_o"), F.col("seq").alias("_v"), F.lit(0).alias("_probe"))
-    rs = restarts.select("name", (-F.col("at")).alias("_o"), F.lit(None).cast("bigint").alias("_v"), F.lit(1).alias("_probe"))
-    scanned = running(ev.unionByName(rs), ["name"], "_o", "_v", "_next", how="last", width=width, tiebreak=["_probe"])
-    return scanned.where((F.col("_probe") == 1) & F.col("_next").isNotNull()).select("name", F.col("_next").alias("c")).distinct()
-
-
-def replay(catalog: DataFrame, requests: DataFrame, high_water: DataFrame | None = None, width: int = DEFAULT_WIDTH, window: int = WINDOW) -> Replay:
+def replay(catalog: DataFrame, requests: DataFrame, high_water: DataFrame | None = None, width: int = DEFAULT_WIDTH) -> Replay:
     """Replay the ordered request log on a catalog snapshot.
 
     ``catalog`` holds the six item columns; ``high_water`` is a one-row DataFrame with
@@ -111,7 +103,7 @@ def replay(catalog: DataFrame, requests: DataFrame, high_water: DataFrame | None
     new_names = creators.select("name").distinct().join(names0.select("name"), "name", "left_anti")
     restarts0 = gone.unionByName(new_names.select("name", F.lit(BEFORE_ALL).alias("at")))
 
-    creations = _first_after(creators, restarts0, width)
+    creations = first_after(creators, restarts0, width)
     created = dense_ids(with_scalar(creations, high_water), "c", "new_id", base=F.col("_hwm"), width=width).drop("_hwm")
     created = materialize(created, "replay-created")
     hits = deletes.join(created, deletes["item_id"] == created["new_id"]).where(F.col("seq") > F.col("c"))
@@ -119,7 +111,7 @@ def replay(catalog: DataFrame, requests: DataFrame, high_water: DataFrame | None
         lives = created.withColumn("e", F.lit(None).cast("bigint"))
     else:
         issued = high_water.first()["_hwm"]
-        lives = materialize(created_and_deleted(creators, deletes, restarts0, issued, width, window), "replay-lives")
+        lives = created_and_deleted(creators, deletes, restarts0, issued, width)
         created = lives.drop("e")
     kills = lives.where(F.col("e").isNotNull())
 

@@ -91,8 +91,8 @@ def test_delete_of_created_id(spark):
     _check(spark, catalog, log)
 
 
-@pytest.mark.parametrize("names, window", [(1, 500_000), (10, 500_000), (50, 500_000), (10, 25)])
-def test_created_rows_deleted_and_created_again(spark, names, window):
+@pytest.mark.parametrize("names, width", [(1, 65_536), (10, 65_536), (50, 65_536), (10, 25)])
+def test_created_rows_deleted_and_created_again(spark, names, width):
     rng = random.Random(names)
     catalog = [item(1, "n0"), item(2, "n0"), item(3, "other")]
     log = []
@@ -100,7 +100,7 @@ def test_created_rows_deleted_and_created_again(spark, names, window):
         op = rng.choice(["upsert", "upsert", "insert_list", "update", "delete", "delete", "get_by_name", "get_by_id"])
         named = op not in ("delete", "get_by_id")
         log.append(req(seq, op, f"n{rng.randrange(names)}" if named else None, price=str(seq), item_id=None if named else rng.randrange(1, 4 + seq // 3)))
-    _check(spark, catalog, log, window=window)
+    _check(spark, catalog, log, width=width)
 
 
 def test_versions_follow_the_live_row(spark):
