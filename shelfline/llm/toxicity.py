@@ -20,7 +20,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -236,12 +235,13 @@ def remove_toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float
 
     automaton = build_automaton(lexicon)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        values = [hit_counts(texts[i : i + 1000].tolist(), automaton) for i in range(0, len(texts), 1000)]
-        return pd.Series(1 / (1 + np.exp(-(np.concatenate([*values, np.zeros((0, len(FEATURES)))]) @ weights + intercept))))
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
+                score = 1 / (1 + np.exp(-(hit_counts(batch.column("text").to_pylist(), automaton) @ weights + intercept)))
+                yield batch.filter(pa.array(score < threshold))
 
-    return docs.filter(score(F.coalesce("text", F.lit(""))) < threshold)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

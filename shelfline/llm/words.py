@@ -1,7 +1,7 @@
 """Words of whole texts as arrays: hashes, places and sentence ends, computed a block at a time.
 
 A word is a maximal run of letters, digits and combining marks (or of the characters of another
-table). Texts are read in blocks of about a million characters, cut at white space, so memory stays
+table). Texts are read in blocks of about a quarter million characters, cut at white space, so memory stays
 bounded however long one text is.
 """
 
@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = re.compile(r"[ \n\r\t]+")
 
