@@ -1,6 +1,7 @@
 """Turns the documents into training sequences: filter, deduplicate, decontaminate, mix, encode.
 
-Each stage takes (spark, docs, data folder) and works on all that the stage before it kept."""
+Each stage takes (spark, docs, data folder) and works on all that the stage before it kept. Stages pass whole
+texts to Python in batches of at most BATCH_BYTES, since every task holds some of them in both processes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,18 +14,29 @@ from shelfline.session import materialize, new_work_dir
 from shelfline.tables import read_table
 
 
+BATCH_BYTES = 4 << 20
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Holds for the session, as a stage runs only when its result is written."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that score as toxic."""
+    _bound_batches(spark)
     return remove_toxic_documents(docs, read_table(spark, data_dir, "labels"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each class of similar texts."""
+    _bound_batches(spark)
     return keep_one_of_each_class(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that hold a benchmark item."""
+    _bound_batches(spark)
     return remove_leaking_documents(docs, read_table(spark, data_dir, "benchmark"))
 
 
@@ -35,6 +47,7 @@ def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def token_output(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encodes the documents into sequences in training order and writes them as shard files."""
+    _bound_batches(spark)
     return write_for_training(docs, new_work_dir(spark, "shards"))
 
 
