@@ -14,12 +14,12 @@ Only hashes are compared across documents; a document's own places are found aga
 
 Defined results: null and empty texts stay as they are, as do rows without a doc_id. Rows with one
 doc_id are one document and not compared with each other. A run of fewer than MIN_WORDS words never
-counts as repeated.
+counts as repeated. Where repeated runs join to a passage of fewer words than asked for, it stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -37,16 +37,18 @@ from shelfline.tables import read_table
 LONGEST = 24  # words of a sentence
 MIN_WORDS = 8  # words of a run of sentences
 RUN = 12  # words of a run that starts anywhere
+PASSAGE = 25  # words from which on documents are cut; shorter repeats are phrases, names and headings
 ROWS = 1000  # texts read at a time
 
 
 class Runs(NamedTuple):
-    """Runs of words by their first word: row of the text, hash, number of the first word, character
-    range, and how many words behind an equal run of the same text one must start to repeat it."""
+    """Runs of words by their first word: row of the text, hash, numbers of the first word and of the one behind
+    the run, character range, and how many words behind an equal run of the same text one must start to repeat it."""
 
     row: np.ndarray
     span: np.ndarray
     first: np.ndarray
+    last: np.ndarray
     start: np.ndarray
     end: np.ndarray
     apart: np.ndarray
@@ -85,14 +87,14 @@ def find_runs(texts: Sequence[str | None]) -> Runs:
     words = read_words(texts)
     row = np.repeat(np.arange(len(texts)), words.counts)
     if not len(row):
-        return Runs(*(np.zeros(0, t) for t in (np.int64, np.uint64, *[np.int64] * 4)))
+        return Runs(*(np.zeros(0, t) for t in (np.int64, np.uint64, *[np.int64] * 5)))
     first, end, apart = (np.concatenate(x) for x in zip(_sentence_runs(words, row), _word_runs(words, row)))
     order = np.argsort(first, kind="stable")
     first, end, apart = first[order], end[order], apart[order]
     of = row[first]
     length = np.array([len(t or "") for t in texts])[of]
     stop = np.where(end < np.cumsum(words.counts)[of], np.append(words.starts, 0)[end], length)
-    return Runs(of, hash_runs(words.hashes, first, end), first, words.starts[first], stop, apart)
+    return Runs(of, hash_runs(words.hashes, first, end), first, end, words.starts[first], stop, apart)
 
 
 def _in_text(row: np.ndarray, span: np.ndarray) -> np.ndarray:
@@ -117,43 +119,55 @@ def find_repeated_spans(docs: DataFrame) -> DataFrame:
     return spans.join(repeated, "span").filter("doc_id != first").groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
 
 
-def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """The texts without the runs listed for them and without those that repeat within a text."""
-    out = []
-    for at in range(0, len(texts), ROWS):
-        own = texts.iloc[at : at + ROWS].tolist()
-        listed = [np.asarray(s if s is not None else [], np.int64) for s in spans.iloc[at : at + ROWS]]
-        runs = find_runs(own)
-        keys = _in_text(runs.row, runs.span)
-        known = _in_text(np.repeat(np.arange(len(own)), [len(s) for s in listed]), np.concatenate(listed).view(np.uint64))
-        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        gone = np.flatnonzero((runs.first - runs.first[first[which]] >= runs.apart) | np.isin(keys, known))
-        kept: dict[int, list[str]] = {}
-        upto = dict.fromkeys(runs.row[gone].tolist(), 0)
-        for row, start, end in zip(runs.row[gone].tolist(), runs.start[gone].tolist(), runs.end[gone].tolist()):
-            if start > upto[row]:
-                kept.setdefault(row, []).append(own[row][upto[row] : start])
-            upto[row] = max(upto[row], end)
-        for row, end in upto.items():
-            own[row] = "".join([*kept.get(row, []), own[row][end:]])
-        out += own
-    return pd.Series(out, dtype=object)
-
-
-def remove_repeated_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` with the repeated passages cut from ``text``, and ``cut_chars``, how much that was (it
-    replaces a column of that name)."""
+def _cut(least_words: int) -> Callable[[pd.Series, pd.Series], pd.Series]:
+    """The texts without the runs listed for them and without those that repeat within a text, where
+    such runs join to passages of ``least_words`` words."""
+
+    def run(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        out = []
+        for at in range(0, len(texts), ROWS):
+            own = texts.iloc[at : at + ROWS].tolist()
+            listed = [np.asarray(s if s is not None else [], np.int64) for s in spans.iloc[at : at + ROWS]]
+            runs = find_runs(own)
+            keys = _in_text(runs.row, runs.span)
+            known = _in_text(np.repeat(np.arange(len(own)), [len(s) for s in listed]), np.concatenate(listed).view(np.uint64))
+            _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+            gone = np.flatnonzero((runs.first - runs.first[first[which]] >= runs.apart) | np.isin(keys, known))
+            passages: list[list[int]] = []
+            for row, *run in zip(*(x[gone].tolist() for x in (runs.row, runs.start, runs.end, runs.first, runs.last))):
+                if passages and passages[-1][0] == row and run[0] <= passages[-1][2]:
+                    passages[-1][2], passages[-1][4] = max(passages[-1][2], run[1]), max(passages[-1][4], run[3])
+                else:
+                    passages.append([row, *run])
+            kept: dict[int, list[str]] = {}
+            upto: dict[int, int] = {}
+            for row, start, end, word, last in passages:
+                if last - word >= least_words:
+                    kept.setdefault(row, []).append(own[row][upto.get(row, 0) : start])
+                    upto[row] = end
+            for row, end in upto.items():
+                own[row] = "".join([*kept[row], own[row][end:]])
+            out += own
+        return pd.Series(out, dtype=object)
+
+    return run
+
+
+def remove_repeated_spans(docs: DataFrame, least_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` with the repeated passages of at least ``least_words`` words cut from ``text``, and ``cut_chars``, how
+    much that was (it replaces a column of that name)."""
     found = materialize(find_repeated_spans(docs), "repeated").withColumnRenamed("doc_id", "found_id")
     docs = docs.drop("cut_chars")
-    possible, others = split_by_membership(docs, "doc_id", found)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
+    possible, others = split_by_membership(rows, "doc_id", found)
     both = possible.join(found, possible["doc_id"] == found["found_id"], "left").drop("found_id")
     both = both.union(others.withColumn("spans", F.lit(None).cast("array<long>")))
-    cut = F.pandas_udf(_cut, "string")("text", "spans")
-    both = both.withColumn("kept", F.when(F.col("doc_id").isNull(), F.col("text")).otherwise(cut))
-    columns = [F.col("kept").alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    cut = F.pandas_udf(_cut(least_words), "string")("text", "spans")
+    both = both.select("row", "text", F.when(F.col("doc_id").isNull(), F.col("text")).otherwise(cut).alias("kept"))
+    columns = [F.col("kept").alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
     return both.select(*columns, F.coalesce(F.length("text") - F.length("kept"), F.lit(0)).alias("cut_chars"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's remaining text and how many characters were cut."""
-    return remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"), PASSAGE)

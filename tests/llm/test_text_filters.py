@@ -146,6 +146,18 @@ def test_repeated_short_lines_are_cut(spark):
     assert [rows[i] for i in range(5)] == [texts[0], *(t.replace(lines, "") for t in texts[1:3]), *texts[3:]]
 
 
+def test_short_phrases_stay(spark):
+    rng = random.Random(34)
+    phrase, passage = (" ".join(rng.choice(WORDS) for _ in range(n)) for n in (20, 51))
+    texts = [f"{prose(rng, 40)}. {phrase}. {prose(rng, 40)}. {passage}. {prose(rng, 40)}" for _ in range(3)]
+    docs = spark.createDataFrame([(i, t, [i], "own", "row") for i, t in enumerate(texts)], "doc_id long, text string, spans array<int>, kept string, row string")
+    rows = {r.doc_id: r for r in repeated_spans.remove_repeated_spans(docs, 25).collect()}
+    assert rows[0].text == texts[0]
+    for i in (1, 2):
+        assert phrase in rows[i].text and 29 <= len(texts[i].split()) - len(rows[i].text.split()) <= 52
+        assert (rows[i].spans, rows[i].kept, rows[i].row) == ([i], "own", "row")
+
+
 def test_classes_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(similarity_join, "TILE_SETS", 7)  # so that the large group spans several tiles
     rng = random.Random(5)
