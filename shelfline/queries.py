@@ -418,10 +418,8 @@ def stream_tap(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_writer_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded items handed to a per-partition writer; the rows it wrote, read back."""
     work = new_work_dir(spark, "row-writer")
-    stream = read_table_stream(spark, data_dir, "item_messages").dropDuplicates(msg.MESSAGE_KEY)
-    items = msg.decode_messages(stream, keep=["partition", "offset"]).where("decodable").drop("decodable", "corrupt_record")
-    jobs.row_writer(items, f"{work}/rows", f"{work}/checkpoint")
-    return spark.read.schema(items.schema).json(f"{work}/rows/*.jsonl")
+    jobs.row_writer(read_table_stream(spark, data_dir, "item_messages"), work, f"{work}/checkpoint")
+    return jobs.read_written_rows(spark, work)
 
 
 def publish_catalog_messages(spark: SparkSession, data_dir: str) -> DataFrame:

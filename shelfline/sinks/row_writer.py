@@ -1,5 +1,5 @@
-"""A per-partition row writer for ``writeStream.foreach``; standard library only, so it can be
-shipped to Python workers by value."""
+"""Hands rows one by one to a writer that opens and closes once per partition; standard library only, so it
+can be shipped to Python workers by value."""
 
 from __future__ import annotations
 
@@ -17,34 +17,49 @@ def local_path(path: str) -> str:
 
 
 class PartitionFileWriter:
-    """A ``foreach`` writer: per partition and batch it opens one JSON-lines file, writes every
-    row and closes it. A retried (partition, batch) rewrites the same file name."""
+    """Writes the rows of one partition to a JSON-lines file. Every attempt has a file of its own; ``close`` tells
+    its name, or None where the rows failed."""
 
-    def __init__(self, out_dir: str, columns):
+    def __init__(self, out_dir: str):
         self.out_dir = local_path(out_dir).rstrip("/")
-        self.columns = list(columns)
         self.handle = None
-        self.path = None
+        self.name = None
 
-    def open(self, partition_id: int, epoch_id: int) -> bool:
+    def open(self, epoch_id: int) -> None:
         import os
+        import uuid
 
         os.makedirs(self.out_dir, exist_ok=True)
-        self.path = f"{self.out_dir}/batch-{epoch_id:06d}-part-{partition_id:05d}.jsonl"
-        self.tmp = self.path + ".inprogress"
-        self.handle = open(self.tmp, "w", encoding="utf-8")
-        return True
+        self.name = f"batch-{epoch_id:06d}-{uuid.uuid4().hex}.jsonl"
+        self.handle = open(f"{self.out_dir}/{self.name}", "w", encoding="utf-8")
 
-    def process(self, row) -> None:
+    def process(self, row: dict) -> None:
         import json
 
-        record = {c: row[c] for c in self.columns}
-        self.handle.write(json.dumps(record, default=str, allow_nan=True) + "\n")
+        self.handle.write(json.dumps(row, default=str, allow_nan=True) + "\n")
 
-    def close(self, error) -> None:
-        import os
+    def close(self, error: Exception | None) -> str | None:
+        self.handle.close()
+        return None if error else self.name
+
+
+def write_partition(writer, epoch_id: int):
+    """A function for ``mapInArrow`` that hands a partition's rows to ``writer`` and returns the name it closed with."""
+
+    def run(batches):
+        import pyarrow
+
+        error = None
+        writer.open(epoch_id)
+        try:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    writer.process(row)
+        except Exception as e:
+            error = e
+            raise
+        finally:
+            name = writer.close(error)
+        yield pyarrow.RecordBatch.from_arrays([pyarrow.array([name], pyarrow.string())], ["file"])
 
-        if self.handle is not None:
-            self.handle.close()
-            if error is None:
-                os.replace(self.tmp, self.path)
+    return run
