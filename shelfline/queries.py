@@ -19,6 +19,7 @@ from .operators import quality as q
 from .operators import replay as rp
 from .operators import requests as rq
 from .operators import serving as sv
+from .operators.profiles import profile_items
 from .plans import catalog_jobs as jobs_catalog
 from .plans import daily, daily_replay
 from .plans import topic_to_serving as tts
@@ -485,9 +486,18 @@ def resync_serving_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame
     return changes
 
 
+def _stages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {"catalog": _catalog(spark, data_dir), "topic": _decoded(spark, data_dir), "serving": read_serving_table(spark, data_dir)}
+
+
+def profile_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and ranges of every item column in the catalog, the decoded topic and the serving table."""
+    return profile_items(_stages(spark, data_dir))
+
+
 def validate_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule suite on the catalog, the decoded topic and the serving table."""
-    stages = {"catalog": _catalog(spark, data_dir), "topic": _decoded(spark, data_dir), "serving": read_serving_table(spark, data_dir)}
+    stages = _stages(spark, data_dir)
     work = new_work_dir(spark, "stage-validation")
     return jobs_catalog.validate_stages(stages, read_table(spark, data_dir, "rule_suites"), f"{work}/results")
 
