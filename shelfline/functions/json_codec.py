@@ -28,11 +28,13 @@ def _member_kind(text: Column, member: str) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the whole text is one JSON object. The reader stops at the closing brace, so the text
-    is also read as a list's first element: anything after the object changes the list's length."""
+    """True when the whole text is one JSON object. The reader stops at the closing brace. If that is not plainly
+    the end of the text, as the first brace that closes anything, the text is also read as a list's first
+    element: anything after the object changes the list's length."""
+    plain_end = text.rlike(r"^[^}]*\}[ \t\r\n]*\z")
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(F.lit(1))
     followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",1]"))).eqNullSafe(F.lit(2))
-    return F.json_object_keys(text).isNotNull() & alone & followed
+    return F.json_object_keys(text).isNotNull() & F.when(plain_end, F.lit(True)).otherwise(alone & followed)
 
 
 def _has_wide_id_only(text: Column) -> Column:
