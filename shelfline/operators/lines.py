@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.fields import split_fields
@@ -93,19 +93,23 @@ def line_rejections_by_file(lines: DataFrame) -> DataFrame:
     return rejected.join(per_file, "file_name").select("file_name", "reject_reason", "lines", "file_lines")
 
 
-def enforce_constraints(parsed: DataFrame, catalog: DataFrame, width: int | None = None) -> DataFrame:
-    """Check accepted parsed lines against the catalog table's constraints, first broken rule:
-    name_missing, name_too_long, description_too_long, price_missing, id_out_of_range,
-    duplicate_key (the id is already in the catalog, or an earlier accepted line has it)."""
-    accepted = parsed.where("accepted")
-    pre = (
+def broken_rule() -> Column:
+    """The first rule of the catalog table's columns that a parsed line breaks, else null."""
+    return (
         F.when(F.coalesce(F.length("item_name"), F.lit(0)) == 0, F.lit("name_missing"))
         .when(F.char_length("item_name") > NAME_MAX_CHARS, F.lit("name_too_long"))
         .when(F.coalesce(F.char_length("description") > DESCRIPTION_MAX_CHARS, F.lit(False)), F.lit("description_too_long"))
         .when(F.col("price").isNull() | F.isnan("price"), F.lit("price_missing"))
         .when(~F.col("item_id").between(1, INT32_MAX), F.lit("id_out_of_range"))
     )
-    checked = accepted.select(*LINE_KEY, "item_id", pre.alias("_pre"))
+
+
+def enforce_constraints(parsed: DataFrame, catalog: DataFrame, width: int | None = None) -> DataFrame:
+    """Check accepted parsed lines against the catalog table's constraints, first broken rule:
+    name_missing, name_too_long, description_too_long, price_missing, id_out_of_range,
+    duplicate_key (the id is already in the catalog, or an earlier accepted line has it)."""
+    accepted = parsed.where("accepted")
+    checked = accepted.select(*LINE_KEY, "item_id", broken_rule().alias("_pre"))
     in_catalog = catalog.select("item_id").distinct().withColumn("_in_catalog", F.lit(True))
     checked = checked.join(in_catalog, "item_id", "left")
     # An earlier line (by file_name, line_no) holding the same id and passing every other rule
@@ -122,6 +126,16 @@ def enforce_constraints(parsed: DataFrame, catalog: DataFrame, width: int | None
     return checked.select(*LINE_KEY, "item_id", reason.isNull().alias("accepted"), reason.alias("reject_reason"))
 
 
+def items_to_load(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The items that parsed lines put into the catalog, and the lines set aside with their reason.
+
+    Per id the last good line counts, by file name and line number, so the order of reading doesn't matter."""
+    checked = parsed.withColumn("reject_reason", F.coalesce("reject_reason", F.when(F.col("accepted"), broken_rule())))
+    good = checked.where(F.col("reject_reason").isNull())
+    last = good.groupBy("item_id").agg(F.max_by(F.struct(*ITEM_COLUMNS), F.struct(*LINE_KEY)).alias("_item"))
+    return last.select("_item.*"), checked.where(F.col("reject_reason").isNotNull()).select(*LINE_KEY, "reject_reason")
+
+
 def item_line_records(lines: DataFrame) -> DataFrame:
     """Parsed lines with the six item fields under their stored names (accepted rows only)."""
     return parse_item_lines(lines).where("accepted").select(*LINE_KEY, *ITEM_COLUMNS)

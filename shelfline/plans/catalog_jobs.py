@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..operators import quality as q
+from ..operators.catalog_repair import apply_repairs, change_messages, changes_between, find_repairs
+from ..operators.lines import items_to_load, parse_item_lines
 from ..operators.replay import Replay, replay
 from ..operators.requests import one_per_seq, validate_requests
+from ..operators.serving import merge_rows
 from ..schema import ITEM_COLUMNS
 from ..session import materialize
 from ..sinks.topic import write_topic
@@ -107,6 +110,47 @@ def ingest_upserts(
     return published
 
 
+def publish_changes(
+    spark: SparkSession,
+    catalog: DataFrame,
+    requests: DataFrame,
+    out_dir: str,
+    topic: str = "items",
+    topic_path: str | None = None,
+    bootstrap_servers: str | None = None,
+) -> DataFrame:
+    """Replay the request log and publish every item that it added, changed or removed, whatever the operation.
+
+    Only the net change counts. A removed item is a message with a null value, which a compacted topic reads as
+    a deletion. The batch is named after the log's range of seq, so a retry repeats no message. Returns the changes."""
+    snap, _ = apply_request_log(spark, catalog, requests, out_dir)
+    changes_between(catalog, snap.rows(spark)).write.mode("overwrite").parquet(f"{out_dir}/changes")
+    changes = spark.read.parquet(f"{out_dir}/changes")
+    first, last = requests.agg(F.min("seq"), F.max("seq")).first()
+    write_topic(change_messages(changes), topic, f"changes-{first}-{last}", topic_path or f"{out_dir}/topic", bootstrap_servers)
+    return changes
+
+
+def repair_catalog(spark: SparkSession, catalog: DataFrame, out_dir: str) -> DataFrame:
+    """Merge rows that share a name and correct totals. Writes the repaired snapshot and the removed rows, and
+    returns the repairs. Ids of removed rows stay below the high-water mark, so they are never issued again."""
+    find_repairs(catalog).write.mode("overwrite").parquet(f"{out_dir}/repairs")
+    repairs = spark.read.parquet(f"{out_dir}/repairs")
+    repaired, removed = apply_repairs(catalog, repairs)
+    removed.write.mode("overwrite").parquet(f"{out_dir}/removed")
+    write_snapshot(repaired, cat.high_water_mark(catalog), f"{out_dir}/snapshot")
+    return repairs
+
+
+def load_item_lines(spark: SparkSession, catalog: DataFrame, lines: DataFrame, out_dir: str) -> Snapshot:
+    """Load landed item lines into the catalog: a known id's row is replaced whole, a new id is added. Lines that
+    don't parse or break a rule are written to ``rejected`` with their reason. Loading them again changes nothing."""
+    items, rejected = items_to_load(materialize(parse_item_lines(lines), "parsed-lines"))
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    loaded = materialize(merge_rows(catalog, items), "loaded-catalog")
+    return write_snapshot(loaded, cat.high_water_mark(loaded), f"{out_dir}/snapshot")
+
+
 def validate_stages(
     stages: dict[str, DataFrame], rule_suites: DataFrame, store_path: str, run_time: datetime | None = None
 ) -> DataFrame:

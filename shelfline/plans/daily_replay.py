@@ -16,9 +16,10 @@ replays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_day
 from ..operators.replay import item_versions, replay
 from ..operators.requests import one_per_seq
 from ..operators.running import dense_ids
@@ -41,11 +42,6 @@ def _replace_days(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
-def utc_day(time: str) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone is."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
-
-
 def replay_by_day(spark: SparkSession, catalog: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
     """Per day with requests: requests, items, price_total and max_item_id of the closing
     catalog. Writes each day's snapshot under ``out_dir/snapshots`` and a summary per day."""

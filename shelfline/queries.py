@@ -19,12 +19,14 @@ from .operators import quality as q
 from .operators import replay as rp
 from .operators import requests as rq
 from .operators import serving as sv
+from .operators.price_history import daily_prices
 from .operators.profiles import profile_items
+from .operators.salvage import salvaged_items
 from .plans import catalog_jobs as jobs_catalog
 from .plans import daily, daily_replay
 from .plans import topic_to_serving as tts
 from .schema import ITEM_COLUMNS, SERVING_WRITES, TOPIC
-from .session import new_work_dir
+from .session import materialize, new_work_dir
 from .sinks.folded_log import FoldedLog
 from .sinks.tables import ensure_catalog_table
 from .sinks.topic import read_published, write_topic
@@ -193,7 +195,7 @@ def item_line_rejections_by_reason(spark: SparkSession, data_dir: str) -> DataFr
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed item lines checked against the catalog table's constraints."""
-    parsed = ln.parse_item_lines(read_table(spark, data_dir, "item_lines"))
+    parsed = materialize(ln.parse_item_lines(read_table(spark, data_dir, "item_lines")), "parsed-lines")
     return ln.enforce_constraints(parsed, _catalog(spark, data_dir))
 
 
@@ -275,6 +277,11 @@ def item_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.price_changes(_decoded(spark, data_dir))
 
 
+def daily_item_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each item cost at the end of every day, carried over days without messages."""
+    return daily_prices(_decoded(spark, data_dir))
+
+
 def message_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message: served, replaced by a later one, or why it was dropped."""
     return msg.message_fates(_decoded(spark, data_dir))
@@ -486,6 +493,33 @@ def resync_serving_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame
     return changes
 
 
+def salvage_dropped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items recovered from messages that carry numbers as text; they and the serving table with them are written."""
+    work = new_work_dir(spark, "salvage")
+    recovered, served = salvaged_items(_messages(spark, data_dir))
+    recovered.write.parquet(f"{work}/recovered")
+    recovered = spark.read.parquet(f"{work}/recovered")
+    sv.merge_rows(served, recovered).write.parquet(f"{work}/serving-table")
+    return recovered
+
+
+def publish_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item that the replayed request log added, changed or removed, published to the item topic."""
+    work = new_work_dir(spark, "publish-changes")
+    return jobs_catalog.publish_changes(spark, _catalog(spark, data_dir), _requests(spark, data_dir), work, TOPIC)
+
+
+def repair_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows merged into the row that shares their name, and corrected totals; the repaired catalog is written."""
+    return jobs_catalog.repair_catalog(spark, _catalog(spark, data_dir), new_work_dir(spark, "repair-catalog"))
+
+
+def item_files_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole catalog after loading the landed item lines."""
+    work = new_work_dir(spark, "load-item-lines")
+    return jobs_catalog.load_item_lines(spark, _catalog(spark, data_dir), read_table(spark, data_dir, "item_lines"), work).rows(spark)
+
+
 def _stages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {"catalog": _catalog(spark, data_dir), "topic": _decoded(spark, data_dir), "serving": read_serving_table(spark, data_dir)}
 
