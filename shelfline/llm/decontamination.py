@@ -25,13 +25,37 @@ from shelfline.session import materialize
 from shelfline.tables import read_table
 
 HASHES = 40  # finds an item contained at 0.8 in its window with a chance above 0.999
-FILTER_BITS = 24  # the filter of the items' MinHash values has 2^24 bits (2 MB), however many items there are
+PROBES = 4  # bits of the filter that a MinHash value sets
+BITS_PER_KEY = 32  # with these, a window without an item passes the filter with a chance below 0.01
+MAX_FILTER_BITS = 28  # the filter takes 32 MB at most; beyond 200,000 items more windows pass it, and none is lost
 
 
 def _seeds() -> np.ndarray:
     return mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
+def _build_filter(item_keys: DataFrame) -> bytes:
+    """A Bloom filter of the column ``key``, sized by the number of keys."""
+    size = min(MAX_FILTER_BITS, max(16, (item_keys.count() * BITS_PER_KEY - 1).bit_length()))
+    low, high = F.col("key").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("key", 32)
+    bits = F.explode(F.array(*((low + high * i).bitwiseAND((1 << size) - 1) for i in range(PROBES)))).alias("bit")
+    words = item_keys.select(bits).groupBy(F.shiftright("bit", 6).alias("word"))
+    words = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
+    table = np.zeros(1 << (size - 6), "<i8")
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table.tobytes()
+
+
+def _find_known(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The places in ``keys`` of those that the filter holds."""
+    found, mask = np.arange(len(keys)), np.uint64(len(table) * 8 - 1)
+    for i in range(PROBES):
+        own = keys[found]
+        bit = ((own & np.uint64(0xFFFFFFFF)) + (own >> np.uint64(32)) * np.uint64(i)) & mask
+        found = found[(table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+    return found
+
+
 def _long_lists(lists: list[np.ndarray]) -> pa.Array:
     """A column of long lists."""
     offsets = np.cumsum([0, *map(len, lists)]).astype(np.int32)
@@ -59,8 +83,7 @@ def _window_rows(levels: list[int], known) -> callable:
     """Windows of documents that share a MinHash value with some item, with their shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(np.frombuffer(known.value, np.uint8), bitorder="little").view(bool)
-        mask = np.uint64(len(bits) - 1)
+        table = np.frombuffer(known.value, np.uint8)
         for whole in batches:
             for batch in (whole.slice(i, 500) for i in range(0, whole.num_rows, 500)):
                 shingles, counts = read_shingles(batch.column(1).to_pylist(), whole_short=False)
@@ -86,8 +109,7 @@ def _window_rows(levels: list[int], known) -> callable:
                             near = row[1:] == row[:-1]
                             pair[:-1][near] = np.minimum(least[:-1], least[1:])[near]
                             key = mix(pair ^ seed ^ np.uint64(level))
-                            found = np.flatnonzero(bits[key & mask])
-                            for i in found[bits[(key[found] >> np.uint64(32)) & mask]]:
+                            for i in _find_known(key, table):
                                 hits.setdefault((level, int(i)), []).append(key[i])
                 ids, places, keys, sets = [], [], [], []
                 doc = batch.column(0).to_pylist()
@@ -112,12 +134,7 @@ def find_leaked_items(docs: DataFrame, items: DataFrame, containment: float = 0.
     if not levels:
         return spark.createDataFrame([], "doc_id long, item_id long, containment double, shared int")
     item_keys = parts.select("item_id", F.explode("keys").alias("key")).distinct()
-    bit = F.explode(F.array(F.col("key"), F.shiftrightunsigned("key", 32))).alias("bit")
-    words = item_keys.select(bit).select((F.col("bit").bitwiseAND((1 << FILTER_BITS) - 1)).alias("bit"))
-    words = words.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
-    known = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    known[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = spark.sparkContext.broadcast(known.tobytes())
+    shared = spark.sparkContext.broadcast(_build_filter(item_keys))
     windows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_window_rows(levels, shared), "doc_id long, place long, keys array<long>, window_set array<long>")
     windows = materialize(windows.withColumn("window", F.monotonically_increasing_id()), "leak-windows")
     pairs = windows.select("window", F.explode("keys").alias("key")).join(item_keys, "key").select("window", "item_id").distinct()

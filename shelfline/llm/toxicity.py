@@ -205,8 +205,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[fl
     known = known.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(TRAINING_ROWS)
     train = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
-    train = train.mapInArrow(_families, "text string, toxic int, family long").dropDuplicates(["family"])
-    train = materialize(train, "toxicity-train")
+    train = train.mapInArrow(_families, "text string, toxic int, family long")
+    one = F.min_by(F.struct("text", "toxic"), F.xxhash64("text", "toxic"))  # the same row of a family, however the rows are dealt
+    train = materialize(train.groupBy("family").agg(one.alias("row")).select("row.*"), "toxicity-train")
     lexicon = learn_lexicon(train)
     if not lexicon:
         return [], [0.0] * len(FEATURES), -math.inf

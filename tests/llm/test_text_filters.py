@@ -70,6 +70,14 @@ def edits(a, b):
     return row[-1]
 
 
+def test_filter_grows_with_its_keys(spark):
+    keys = np.random.default_rng(5).integers(-(2**63), 2**63 - 1, 30_000)
+    for n in (10, 5_000):
+        bits = decontamination._build_filter(spark.createDataFrame([(int(k),) for k in keys[:n]], "key long"))
+        found = decontamination._find_known(keys.view(np.uint64), np.frombuffer(bits, np.uint8))
+        assert set(range(n)) <= set(found.tolist()) and len(found) < n + 30 and len(bits) * 8 >= 32 * n
+
+
 def test_automaton_equals_edit_distance():
     entries = ["stupid", "clown", "worthless"]
     automaton = toxicity.build_automaton([*entries, "vequ*"])
@@ -97,7 +105,9 @@ def test_toxicity_learns_and_separates(spark):
     docs = table(spark, texts)
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(400)], "doc_id long, toxic int")
     model = toxicity.fit_toxicity(docs, labels)
-    assert {"stupid", "moron"} <= {w.rstrip("*") for w in model[0]} | {"stupid", "moron"} and model[0]
+    for word in ("stupid", "moron"):
+        assert any(word == term or (term.endswith("*") and word.startswith(term[:-1])) for term in model[0])
+    assert toxicity.fit_toxicity(docs.repartition(5, "text"), labels)[0] == model[0]
     scored = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model, ["doc_id"]).collect()}
     assert all((scored[i] >= 0.5) == (i % 3 == 0) for i in range(400)) and scored[400] == scored[401] < 0.5
     kept = toxicity.remove_toxic_documents(docs, labels)
