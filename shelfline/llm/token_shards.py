@@ -14,6 +14,7 @@ slots. Rows without doc_id are kept with a null id. An empty table gives no rows
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +26,13 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.tokenizer import END_OF_TEXT, load_encoding, share_vocabulary
 from shelfline.llm.words import mix
-from shelfline.session import materialize, new_work_dir
+from shelfline.session import materialize, new_work_dir, shuffle_files_released
 from shelfline.tables import read_table
 
 LENGTH = 512  # tokens of a sequence
 SHARD = 8192  # sequences of a shard
 ROW = 256  # sequences of an output row
+PASSES = 4  # ranges of shards that are shuffled and written one after another
 TOKEN = np.dtype("<u2")
 
 
@@ -97,9 +99,8 @@ def _pack(shard: int) -> callable:
     return run
 
 
-def order_for_training(docs: DataFrame, key: int = 2024, vocabulary: str | None = None, length: int = LENGTH, shard: int = SHARD) -> DataFrame:
-    """Rows of ROW consecutive slots, in order within each shard: shard, first_slot, the doc_ids and parts
-    of the sequences, and their ids as ``payload`` with a stride of 2 * ``length`` bytes."""
+def _place_sequences(docs: DataFrame, key: int, vocabulary: str | None, length: int) -> tuple[DataFrame, int]:
+    """The encoded sequences with their slots, and how many there are."""
     encoded = materialize(encode_sequences(docs, vocabulary, length), "sequences", compression="zstd")
     placed = encoded.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
     files = placed.groupBy("file").count()
@@ -111,12 +112,22 @@ def order_for_training(docs: DataFrame, key: int = 2024, vocabulary: str | None
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(permute(index.to_numpy(), n, key))
 
-    rows = placed.join(files.select("file", "before"), "file").select("doc_id", "part", "tokens", slot(F.col("before") + F.col("row")).alias("slot"))
-    ranges = max(1, -(-n // shard))
-    rows = rows.repartitionById(ranges, F.floor(F.col("slot") / shard).cast("int")).sortWithinPartitions("slot")
+    return placed.join(files.select("file", "before"), "file").select("doc_id", "part", "tokens", slot(F.col("before") + F.col("row")).alias("slot")), n
+
+
+def _order_shards(placed: DataFrame, shard: int, first: int, end: int) -> DataFrame:
+    """The output rows of the shards from ``first`` up to ``end``, which hold all slots of ``placed``; one shard to a task."""
+    rows = placed.repartitionById(end - first, (F.floor(F.col("slot") / shard) - first).cast("int")).sortWithinPartitions("slot")
     return rows.mapInArrow(_pack(shard), "shard long, first_slot long, doc_ids array<long>, parts array<int>, payload binary")
 
 
+def order_for_training(docs: DataFrame, key: int = 2024, vocabulary: str | None = None, length: int = LENGTH, shard: int = SHARD) -> DataFrame:
+    """Rows of ROW consecutive slots, in order within each shard: shard, first_slot, the doc_ids and parts
+    of the sequences, and their ids as ``payload`` with a stride of 2 * ``length`` bytes."""
+    placed, n = _place_sequences(docs, key, vocabulary, length)
+    return _order_shards(placed, shard, 0, max(1, -(-n // shard)))
+
+
 def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
     return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
@@ -163,10 +174,12 @@ def write_shard_files(rows: DataFrame, folder: str) -> DataFrame:
     return _write_rows(ordered, folder).groupBy("shard", "path").agg(F.sum("n_bytes").alias("n_bytes"))
 
 
-def write_for_training(docs: DataFrame, folder: str, **options: object) -> DataFrame:
+def write_for_training(docs: DataFrame, folder: str, key: int = 2024, vocabulary: str | None = None, length: int = LENGTH, shard: int = SHARD) -> DataFrame:
     """Writes the shard files of ``docs`` under ``folder``, a new folder that all executors reach, and returns
-    the rows of order_for_training, which takes the ``options``, with the ``path`` of their shard. Payloads
-    are read back from the files. A task holds one shard in order, so the rows aren't shuffled again."""
+    the rows of order_for_training with the ``path`` of their shard. Payloads are read back from the files.
+
+    A task holds one shard in order, so the rows aren't shuffled again. The shards are written in PASSES ranges;
+    each range's shuffle files are deleted before the next range is shuffled, so the disk never holds them all."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = _open_store(folder)
@@ -180,8 +193,16 @@ def write_for_training(docs: DataFrame, folder: str, **options: object) -> DataF
                 columns = [batch.column(c) for c in ("shard", "first_slot", "doc_ids", "parts")]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(payloads, pa.binary()), batch.column("path")], ["shard", "first_slot", "doc_ids", "parts", "payload", "path"])
 
-    written = _write_rows(order_for_training(docs, **options), folder)
-    return written.mapInArrow(read, "shard long, first_slot long, doc_ids array<long>, parts array<int>, payload binary, path string")
+    written = []
+    with shuffle_files_released(docs.sparkSession):
+        placed, n = _place_sequences(docs, key, vocabulary, length)
+        shards = max(1, -(-n // shard))
+        step = -(-shards // PASSES)
+        for first in range(0, shards, step):
+            end = min(first + step, shards)
+            rows = placed.where(F.col("slot").between(first * shard, end * shard - 1))
+            written.append(_write_rows(_order_shards(rows, shard, first, end), folder))
+    return functools.reduce(DataFrame.unionAll, written).mapInArrow(read, "shard long, first_slot long, doc_ids array<long>, parts array<int>, payload binary, path string")
 
 
 def read_slots(folder: str, first: int, count: int, length: int = LENGTH, shard: int = SHARD) -> np.ndarray:

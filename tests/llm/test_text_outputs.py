@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -183,3 +184,15 @@ def test_training_order_is_written_as_shard_files(spark, tmp_path):
     rows = token_shards.write_for_training(docs, str(tmp_path / "shards"), length=8, shard=16).orderBy("first_slot").collect()
     ids = token_shards.read_slots(str(tmp_path / "shards"), 0, sum(len(r.doc_ids) for r in rows), 8, 16)
     assert len({r.path for r in rows}) > 2 and ids.tobytes() == b"".join(r.payload for r in rows)
+
+
+def test_writing_shards_leaves_no_shuffle_files(spark, tmp_path):
+    docs = spark.createDataFrame([(n, "some words " * n) for n in range(40)], "doc_id long, text string")
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {path for path in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in path}
+    before = files()
+    rows = token_shards.write_for_training(docs, str(tmp_path / "shards"), length=8, shard=16)
+    deadline = time.monotonic() + 5  # they are deleted in the background
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not files() - before and rows.count() > token_shards.PASSES
