@@ -112,20 +112,21 @@ def _place_sequences(docs: DataFrame, key: int, vocabulary: str | None, length:
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(permute(index.to_numpy(), n, key))
 
+    slot = slot.asNondeterministic()  # else a filter on the slot computes it again, in a second Python process of the task
     return placed.join(files.select("file", "before"), "file").select("doc_id", "part", "tokens", slot(F.col("before") + F.col("row")).alias("slot")), n
 
 
-def _order_shards(placed: DataFrame, shard: int, first: int, end: int) -> DataFrame:
-    """The output rows of the shards from ``first`` up to ``end``, which hold all slots of ``placed``; one shard to a task."""
-    rows = placed.repartitionById(end - first, (F.floor(F.col("slot") / shard) - first).cast("int")).sortWithinPartitions("slot")
-    return rows.mapInArrow(_pack(shard), "shard long, first_slot long, doc_ids array<long>, parts array<int>, payload binary")
+def _deal_shards(placed: DataFrame, shard: int, first: int, end: int) -> DataFrame:
+    """``placed``, which holds the slots of the shards from ``first`` up to ``end``, in order with one shard to a task."""
+    return placed.repartitionById(end - first, (F.floor(F.col("slot") / shard) - first).cast("int")).sortWithinPartitions("slot")
 
 
 def order_for_training(docs: DataFrame, key: int = 2024, vocabulary: str | None = None, length: int = LENGTH, shard: int = SHARD) -> DataFrame:
     """Rows of ROW consecutive slots, in order within each shard: shard, first_slot, the doc_ids and parts
     of the sequences, and their ids as ``payload`` with a stride of 2 * ``length`` bytes."""
     placed, n = _place_sequences(docs, key, vocabulary, length)
-    return _order_shards(placed, shard, 0, max(1, -(-n // shard)))
+    rows = _deal_shards(placed, shard, 0, max(1, -(-n // shard)))
+    return rows.mapInArrow(_pack(shard), "shard long, first_slot long, doc_ids array<long>, parts array<int>, payload binary")
 
 
 def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -133,8 +134,11 @@ def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
 
 
-def _write_rows(rows: DataFrame, folder: str) -> DataFrame:
-    """Writes the payloads to one file per shard; returns the other columns with each payload's file and range."""
+def _write_rows(rows: DataFrame, folder: str, pack: callable = iter) -> DataFrame:
+    """Writes the payloads to one file per shard; returns the other columns with each payload's file and range.
+
+    ``pack`` makes the rows of order_for_training from ``rows`` in the Python process that writes them: with one
+    after another, a task would hold two processes, and executors keep them for later jobs."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _open_store(folder)
@@ -147,7 +151,7 @@ def _write_rows(rows: DataFrame, folder: str) -> DataFrame:
                 store.move(f"{path}.part-{attempt}", path)
 
         attempt = np.random.default_rng().integers(1 << 62)
-        for batch in batches:
+        for batch in pack(batches):
             paths, offsets, sizes = [], [], []
             for number, payload in zip(batch.column("shard").to_pylist(), batch.column("payload").to_pylist()):
                 if number != shard:
@@ -201,7 +205,7 @@ def write_for_training(docs: DataFrame, folder: str, key: int = 2024, vocabulary
         for first in range(0, shards, step):
             end = min(first + step, shards)
             rows = placed.where(F.col("slot").between(first * shard, end * shard - 1))
-            written.append(_write_rows(_order_shards(rows, shard, first, end), folder))
+            written.append(_write_rows(_deal_shards(rows, shard, first, end), folder, _pack(shard)))
     return functools.reduce(DataFrame.unionAll, written).mapInArrow(read, "shard long, first_slot long, doc_ids array<long>, parts array<int>, payload binary, path string")
 
 

@@ -196,3 +196,17 @@ def test_writing_shards_leaves_no_shuffle_files(spark, tmp_path):
     while files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not files() - before and rows.count() > token_shards.PASSES
+
+
+def test_writing_shards_takes_one_python_process_a_task(spark, tmp_path, monkeypatch):
+    stages, write = [], token_shards.materialize
+
+    def watched(df, label, **options):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        stages.extend(len(re.findall("MapInArrow|ArrowEvalPython", part)) for part in plan.split("Exchange"))
+        return write(df, label, **options)
+
+    monkeypatch.setattr(token_shards, "materialize", watched)
+    docs = spark.createDataFrame([(n, "some words " * n) for n in range(40)], "doc_id long, text string")
+    token_shards.write_for_training(docs, str(tmp_path / "shards"), length=8, shard=16)
+    assert max(stages) == 1 and sum(stages) == 1 + 2 * token_shards.PASSES
